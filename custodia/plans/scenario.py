@@ -123,3 +123,6 @@ MANUAL_TAG_UPDATES = (
     ("factures", "montant_ttc", "SENSIBILITE", "INTERNE"),
     ("personnel", "poste", "SENSIBILITE", "CONFIDENTIEL"),
 )
+
+# The employee table in the warehouse catalogue: (database, schema, table).
+QUALIFIED_PERSONNEL = ("NORDIA_RH", "EMPLOYES", "PERSONNEL")
