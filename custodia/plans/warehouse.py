@@ -119,3 +119,76 @@ def object_census(spark: SparkSession, folder: str, database_prefix: str = "NORD
         F.struct(F.lit("schemas").alias("object_kind"), F.col("schemas").alias("object_count")),
         F.struct(F.lit("base_tables").alias("object_kind"), F.col("base_tables").alias("object_count")))))
     return dbs.unionByName(rest.select("object_kind", "database_name", F.col("object_count").cast("bigint")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the jobs above return; the tests compare each job with its query.
+EMAIL_PREFIX_MASK_SQL = r"""
+SELECT employe_id, email_pro, regexp_replace(email_pro, '^(.{2}).+@', '\1****@') AS masked_email FROM personnel
+"""
+
+PERSONNEL_TENURE_SQL = """
+SELECT employe_id, date_embauche, actif, CAST(2027 - year(date_embauche) AS INT) AS tenure_years FROM personnel
+"""
+
+INVOICE_VAT_CHECK_SQL = """
+WITH v AS (
+  SELECT *, CAST(round(montant_ht * 20 / 100, 2) AS DECIMAL(12,2)) AS v20,
+         CAST(round(montant_ht * 10 / 100, 2) AS DECIMAL(12,2)) AS v10,
+         CAST(round(montant_ht * 5.5 / 100, 2) AS DECIMAL(12,2)) AS v55,
+         CAST(round(montant_ht * 2.1 / 100, 2) AS DECIMAL(12,2)) AS v21
+  FROM factures)
+SELECT facture_id, numero_facture, montant_ht, tva, v20 AS vat_at_20,
+       CASE WHEN v20 = tva THEN '20' WHEN v10 = tva THEN '10' WHEN v55 = tva THEN '5.5'
+            WHEN v21 = tva THEN '2.1' END AS rate_found,
+       montant_ht + tva = montant_ttc AS total_ok
+FROM v
+"""
+
+NIR_VALIDITY_SQL = """
+SELECT employe_id, nir, length(regexp_replace(nir, '[^0-9]', '', 'g')) = 15 AS nir_valid,
+       regexp_full_match(nir, '[12][0-9]{14}') AS rule_match
+FROM personnel
+"""
+
+CONTACT_DIRECTORY_SQL = """
+SELECT p.contact_id, p.prenom, p.nom, p.email, p.telephone_portable, p.fonction, e.raison_sociale, e.ville
+FROM personnes p JOIN entreprises e ON p.entreprise_id = e.entreprise_id
+WHERE e.actif
+"""
+
+ACTIVE_STAFF_SQL = """
+SELECT employe_id, prenom, nom, email_pro, poste, departement, date_embauche, type_contrat
+FROM personnel WHERE actif
+"""
+
+OVERDUE_INVOICES_SQL = """
+SELECT facture_id, numero_facture, entreprise_id, date_emission, date_echeance, montant_ttc,
+       CAST(DATE '2027-01-01' - date_echeance AS INT) AS days_overdue
+FROM factures WHERE statut = 'EN_RETARD' AND date_echeance < DATE '2027-01-01'
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT * FROM (
+  SELECT 'access_logs' AS table_name, count(*) AS row_count FROM access_logs
+  UNION ALL SELECT 'entreprises', count(*) FROM entreprises
+  UNION ALL SELECT 'factures', count(*) FROM factures
+  UNION ALL SELECT 'personnel', count(*) FROM personnel
+  UNION ALL SELECT 'personnes', count(*) FROM personnes
+  UNION ALL SELECT 'transcripts', count(*) FROM transcripts)
+ORDER BY table_name
+"""
+
+OBJECT_CENSUS_SQL = """
+WITH live AS (SELECT * FROM catalog_columns WHERE deleted IS NULL)
+SELECT 'databases' AS object_kind, CAST(NULL AS VARCHAR) AS database_name,
+       count(DISTINCT table_catalog) FILTER (WHERE table_catalog LIKE 'NORDIA\\_%' ESCAPE '\\') AS object_count
+FROM live
+UNION ALL
+SELECT 'schemas', table_catalog, count(DISTINCT table_schema) FILTER (WHERE table_schema <> 'INFORMATION_SCHEMA')
+FROM live GROUP BY table_catalog
+UNION ALL
+SELECT 'base_tables', table_catalog,
+       count(DISTINCT (table_schema, table_name)) FILTER (WHERE table_type = 'BASE TABLE')
+FROM live GROUP BY table_catalog
+"""

@@ -87,3 +87,12 @@ def assert_same_rows(spark_df, folder: str, sql: str, tables, ordered: bool = Fa
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"{x} != {y}"
+
+
+@pytest.fixture(scope="session")
+def odd():
+    """Small copies of the tables with nulls, repeated rows and repeated keys."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root or not os.path.isdir(os.path.join(root, "odd")):
+        pytest.skip("no odd tables")
+    return os.path.join(root, "odd")

@@ -59,3 +59,8 @@ def test_model_query_pattern_spans_lines_and_case(spark):
                                 ("select complete then cortex",)], "query_text string")
     got = [r[0] for r in df.select(us.is_model_query(F.col("query_text"), "%CORTEX%COMPLETE%")).collect()]
     assert got == [True, True, False]
+
+
+@pytest.mark.parametrize("job,sql,tables,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_tables(spark, odd, job, sql, tables, ordered):
+    assert_same_rows(job(spark, odd), odd, sql, tables, ordered)
