@@ -55,7 +55,8 @@ def test_first_crossing_inside_a_busy_minute_and_across_minutes(spark):
 
 
 def test_model_query_pattern_spans_lines_and_case(spark):
-    df = spark.createDataFrame([("select snowflake.Cortex.\ncomplete('m', 'x')",), ("select 1 -- cortex complete",),
+    # made-up query texts for the test
+    df = spark.createDataFrame([("select ai.Cortex.\ncomplete('m', 'x')",), ("select 1 -- cortex complete",),
                                 ("select complete then cortex",)], "query_text string")
     got = [r[0] for r in df.select(us.is_model_query(F.col("query_text"), "%CORTEX%COMPLETE%")).collect()]
     assert got == [True, True, False]
