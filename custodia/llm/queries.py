@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm import bpe, language, quality, sharding, toxicity, urls
+from custodia.llm import bpe, jaccard, language, quality, sharding, toxicity, urls
 from custodia.sources.tables import read_table
 
 
@@ -55,3 +55,8 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None
     return bpe.encode_documents(read_table(spark, folder, "documents"), tokenizer_file, ["doc_id"]).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose 4-word shingles overlap by 85 percent or more."""
+    return jaccard.link_documents(read_table(spark, folder, "documents"), jaccard.Overlap(4, 85)).select("doc_id", "n_shingles", "component_id")
