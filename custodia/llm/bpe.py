@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custodia.llm.texts import distinct, map_columns
+from custodia.llm.texts import distinct, map_columns, schema_of
 
 _WORD_END = "</w>"
 # Contractions, runs of letters, single digits and runs of other signs.
@@ -173,5 +173,4 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str]) ->
         return {"ids": pa.array(ids, pa.binary()), "decoded": pa.array(map(loaded[0].decode, ids), pa.string())}
 
     rows = docs.select(*carry, F.col("text").alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(map_columns(["_text"], encode), f"{schema}, ids binary, decoded string")
+    return rows.mapInArrow(map_columns(["_text"], encode), schema_of(rows, "ids binary, decoded string"))

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from custodia.llm.graph import connected_components
@@ -27,6 +28,8 @@ ORDERS = 3
 FREQUENT = 1 << 17
 # Shingles that one comparison task holds at a time.
 BLOCK_SHINGLES = 2_000_000
+# Tables of ids up to this length are sent to all tasks; longer ones are joined by shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -70,13 +73,24 @@ def _first(shingles: np.ndarray, count: int, order: int, frequent: np.ndarray, l
     return shingles[np.argpartition(key, count - 1)[:count]] if count < len(key) else shingles
 
 
-def _together(prefixes: DataFrame) -> DataFrame:
-    """Groups of ``id`` connected by shared ``shingle`` values within ``part``; ids that share none are left out."""
-    shared = prefixes.groupBy("part", "shingle").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("last > b")
-    edges = prefixes.join(shared, ["part", "shingle"]).select(F.col("id").alias("a"), "b").where("a <> b")
+def _together(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Groups of ``id`` connected by shared ``shingle`` values within ``part``; ids that share none are left out.
+
+    Sets whose sizes differ too much cannot be similar. So the sets that share a
+    shingle are walked by size, and only runs without such a jump are connected.
+    """
+    by_size = W.partitionBy("part", "shingle").orderBy("n", "id")
+    jump = F.coalesce(100 * F.lag("n").over(by_size) < percent * F.col("n"), F.lit(True))
+    runs = prefixes.withColumn("_start", F.when(jump, F.col("id")))
+    edges = runs.select(F.col("id").alias("a"), F.last("_start", True).over(by_size.rowsBetween(W.unboundedPreceding, 0)).alias("b"))
     return connected_components(edges)
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it has few rows of a few numbers each."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _links(ids: list[int], sides: list[bool], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets; with two sides only sets of different sides are compared."""
     across = len(set(sides)) > 1
@@ -140,7 +154,7 @@ def _compare(percent: int):
 
 
 def link_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_key``, ``n_shingles`` and ``component_id``.
+    """One row per document: ``doc_id``, ``text_hash`` (``xxhash64``), ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to. Words are
     compared with A-Z in lower case; texts with equal words are one class and
@@ -160,11 +174,12 @@ def link_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
             firsts.append(_first(shingles, overlap.prefix(len(shingles)), 0, *shared.value).view(np.int64) if len(shingles) else None)
         return {"text_key": pa.array(keys, pa.binary()), "n_shingles": pa.array(sizes, pa.int64()), "first": pa.array(firsts, pa.list_(pa.int64()))}
 
-    rows = cut_lineage(docs.select("doc_id", F.col("text").alias("_text")).mapInArrow(
-        map_columns(["_text"], digest), "doc_id long, text_key binary, n_shingles long, first array<long>"), "jaccard")
+    rows = cut_lineage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").alias("_text")).mapInArrow(
+        map_columns(["_text"], digest), "doc_id long, text_hash long, text_key binary, n_shingles long, first array<long>"), "jaccard")
     classes = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("id"))
-    one_each = rows.join(classes, (rows["doc_id"] == classes["id"]) & (rows["text_key"] == classes["text_key"])).select("id", F.explode("first").alias("shingle"))
-    groups = _together(one_each.select(F.lit(0).alias("part"), "id", "shingle")).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
+    one_each = rows.join(classes, (rows["doc_id"] == classes["id"]) & (rows["text_key"] == classes["text_key"])).select(
+        F.lit(0).alias("part"), "id", F.col("n_shingles").alias("n"), F.explode("first").alias("shingle"))
+    groups = _together(one_each, overlap.percent).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
 
     def reread(text: pa.Array) -> dict[str, pa.Array]:
         sets = [s for _, s in overlap.sets(text)]
@@ -173,14 +188,16 @@ def link_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
         return made | {"shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))}
 
     arrays = "".join(f", first{k} array<long>" for k in range(1, ORDERS))
-    sets = cut_lineage(docs.select("doc_id", F.col("text").alias("_text")).join(groups, "doc_id").mapInArrow(
+    sets = cut_lineage(docs.select("doc_id", F.col("text").alias("_text")).join(_small(groups), "doc_id").mapInArrow(
         map_columns(["_text"], reread), f"doc_id long, part long{arrays}, shingles array<long>"), "jaccard").withColumnRenamed("doc_id", "id")
+    parts = sets.select("id", "part")
     for k in range(1, ORDERS):
-        kept = _together(sets.select("part", "id", F.explode(f"first{k}").alias("shingle")))
-        sets = sets.drop("part").join(kept.select(F.col("node").alias("id"), F.col("component").alias("part")), "id")
-    blocks = sets.groupBy("part").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        firsts = sets.select("id", F.size("shingles").alias("n"), F.explode(f"first{k}").alias("shingle"))
+        parts = _together(firsts.join(_small(parts), "id"), overlap.percent).select(F.col("node").alias("id"), F.col("component").alias("part"))
+    sizes = sets.select("id", F.size("shingles").alias("n")).join(_small(parts), "id")
+    blocks = sizes.groupBy("part").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    tasks = (sets.select("id", "part", "shingles").join(blocks, "part").withColumn("own", own)
+    tasks = (sets.select("id", "shingles").join(_small(parts.join(blocks, "part")), "id").withColumn("own", own)
              .select("id", "part", "shingles", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select(F.concat_ws("/", "part", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
                      "id", (F.col("own") > F.col("other")).alias("side"), "shingles"))
@@ -188,4 +205,18 @@ def link_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     found = connected_components(links).select(F.col("node").alias("id"), "component")
     of_class = classes.join(found, "id", "left").select("text_key", F.coalesce("component", "id").alias("component_id"))
     return (rows.drop("first").join(of_class, "text_key", "left")
-            .select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+            .select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+
+
+def without_near_copies(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each component, once if its row is repeated.
+
+    A row without ``doc_id`` stays unless its text has a copy that stays; texts
+    without words all stay.
+    """
+    links = cut_lineage(link_documents(docs, overlap), "jaccard")
+    gone = links.where("n_shingles > 0 AND component_id IS NOT NULL AND NOT doc_id <=> component_id").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    repeated = links.where("n_shingles > 0").groupBy("doc_id").count().where("count > 1").limit(1).count()
+    kept = docs.join(_small(gone), docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept

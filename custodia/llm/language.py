@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodia.llm.texts import map_columns, mix, utf8_buffer
+from custodia.llm.texts import map_columns, mix, schema_of, utf8_buffer
 
 UNDETERMINED = "und"
 GRAM_BYTES = 4
@@ -136,5 +136,4 @@ def predict_language(docs: DataFrame, model: LanguageFilter, carry: list[Column]
                 "score": [float(score[i]) if s else 0.0 for i, s in enumerate(spoken)]}
 
     rows = docs.select(*carry, F.col("text").alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(map_columns(["_text"], judge), f"{schema}, lang_pred string, score double")
+    return rows.mapInArrow(map_columns(["_text"], judge), schema_of(rows, "lang_pred string, score double"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custodia.llm.texts import Words, distinct, map_columns, windows
+from custodia.llm.texts import Words, distinct, map_columns, schema_of, windows
 from custodia.storage import cut_lineage
 
 MIN_WORDS = 50
@@ -61,8 +61,7 @@ def _measure(text: pa.Array) -> dict[str, list]:
 def measure_quality(docs: DataFrame, carry: list[str]) -> DataFrame:
     """``carry`` columns of every row with counts over its whole ``text`` (null: no words)."""
     rows = docs.select(*carry, F.col("text").alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(map_columns(["_text"], _measure), f"{schema}, {_MEASURES}")
+    return rows.mapInArrow(map_columns(["_text"], _measure), schema_of(rows, _MEASURES))
 
 
 def _limits(sketches: DataFrame) -> list:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm import bpe, jaccard, language, quality, sharding, toxicity, urls
+from custodia.llm import bpe, decontaminate, html, jaccard, language, lm, quality, sharding, toxicity, urls
 from custodia.sources.tables import read_table
 
 
@@ -46,13 +46,16 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return urls.judge_urls(read_table(spark, folder, "pages"))
 
 
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Token counts and checksums of every document's ids and of the text decoded from them.
 
     The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names, unless given.
     """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.encode_documents(read_table(spark, folder, "documents"), tokenizer_file, ["doc_id"]).select(
+    return bpe.encode_documents(read_table(spark, folder, "documents"), tokenizer_file or _tokenizer_file(), ["doc_id"]).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -60,3 +63,19 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose 4-word shingles overlap by 85 percent or more."""
     return jaccard.link_documents(read_table(spark, folder, "documents"), jaccard.Overlap(4, 85)).select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the item, its place and the similarity."""
+    return decontaminate.find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("text_hash")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return html.extract_text(read_table(spark, folder, "pages"))
+
+
+def document_scores(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Log10 probabilities of every document, learned from four fifths of them."""
+    docs = read_table(spark, folder, "documents")
+    return lm.score_documents(docs, docs.where(~_held_out(5, 1)), tokenizer_file or _tokenizer_file(), [F.col("doc_id"), _held_out(5, 1)])

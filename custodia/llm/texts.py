@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 PIECE_BYTES = 1 << 18
 _SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -131,6 +132,11 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     return mix(h)
 
 
+def schema_of(rows: DataFrame, made: str) -> str:
+    """The schema of ``rows`` with its last column, the text that a task reads, replaced by the ``made`` columns."""
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]), made])
+
+
 def map_columns(inputs: list[str], compute: Callable[..., dict[str, object]]):
     """A function for ``mapInArrow`` that replaces the ``inputs`` columns by what ``compute`` returns for them."""
 

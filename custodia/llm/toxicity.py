@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodia.llm.texts import Words, distinct, map_columns, mix
+from custodia.llm.texts import Words, distinct, map_columns, mix, schema_of
 
 THRESHOLD = 0.7
 FEATURE_BITS = 20
@@ -98,5 +98,4 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], carry: list
         return {"score": score, "predicted": (score >= THRESHOLD).astype(np.int32)}
 
     rows = docs.select(*carry, F.col("text").alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(map_columns(["_text"], judge), f"{schema}, score double, predicted int")
+    return rows.mapInArrow(map_columns(["_text"], judge), schema_of(rows, "score double, predicted int"))
