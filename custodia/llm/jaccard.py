@@ -26,6 +26,8 @@ from custodia.storage import cut_lineage
 ORDERS = 3
 # How many of the most frequent shingles the orders know; only speed depends on it.
 FREQUENT = 1 << 17
+# Bits, in words of 64, of the filter that tells which other shingles are repeated.
+REPEATED_WORDS = 1 << 20
 # Shingles that one comparison task holds at a time.
 BLOCK_SHINGLES = 2_000_000
 # Tables of ids up to this length are sent to all tasks; longer ones are joined by shuffle.
@@ -48,8 +50,12 @@ class Overlap:
         return size - -(-self.percent * size // 100) + 1
 
 
-def _frequent_shingles(docs: DataFrame, overlap: Overlap) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles seen most often twice or more within a batch of documents, with their level of frequency."""
+def _frequent_shingles(docs: DataFrame, overlap: Overlap) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which shingles occur twice or more within a batch of documents.
+
+    The most frequent ones come with their level of frequency, all of them as a
+    bit filter of fixed size.
+    """
 
     def repeated(text: pa.Array) -> dict[str, np.ndarray]:
         every = np.sort(np.concatenate([s for _, s in overlap.sets(text)] or [np.zeros(0, np.uint64)]))
@@ -57,19 +63,26 @@ def _frequent_shingles(docs: DataFrame, overlap: Overlap) -> tuple[np.ndarray, n
         times = np.diff(first, append=len(every))
         return {"shingle": every[first[times > 1]].view(np.int64), "n": times[times > 1]}
 
-    counts = (docs.select(F.col("text").alias("_text")).mapInArrow(map_columns(["_text"], repeated), "shingle long, n long")
-              .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas())
-    shingles = counts["shingle"].to_numpy(np.int64).view(np.uint64)
+    seen = cut_lineage(docs.select(F.col("text").alias("_text")).mapInArrow(map_columns(["_text"], repeated), "shingle long, n long"), "jaccard")
+    most = seen.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
+    shingles = most["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
-    return shingles[order], np.log2(np.maximum(counts["n"].to_numpy(float), 1))[order].astype(np.uint64) + np.uint64(1)
+    bits = seen.groupBy(F.expr(f"shiftrightunsigned(shingle, 6) & {REPEATED_WORDS - 1}L").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(shingle & 63 as int))")).alias("bits")).toPandas()
+    repeats = np.zeros(REPEATED_WORDS, np.int64)
+    repeats[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    return shingles[order], np.log2(np.maximum(most["n"].to_numpy(float), 1))[order].astype(np.uint64) + np.uint64(1), repeats.view(np.uint64)
 
 
-def _first(shingles: np.ndarray, count: int, order: int, frequent: np.ndarray, level: np.ndarray) -> np.ndarray:
+def _first(shingles: np.ndarray, count: int, order: int, frequent: np.ndarray, level: np.ndarray,
+           repeats: np.ndarray) -> np.ndarray:
     """The first ``count`` shingles when sorted by frequency level, then by a hash of their own in each order."""
     key = mix(shingles ^ np.uint64(order * 0x51ED270B0F5A3C9D & (1 << 64) - 1)) >> np.uint64(6)
+    often = repeats[(shingles >> np.uint64(6)) & np.uint64(REPEATED_WORDS - 1)] >> (shingles & np.uint64(63)) & np.uint64(1)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        key |= np.where(frequent[at] == shingles, level[at], np.uint64(0)) << np.uint64(58)
+        often = np.where(frequent[at] == shingles, level[at], often)
+    key |= often << np.uint64(58)
     return shingles[np.argpartition(key, count - 1)[:count]] if count < len(key) else shingles
 
 
@@ -163,8 +176,7 @@ def link_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     of its class, or null. All links between different texts are found; groups
     with more than ``BLOCK_SHINGLES`` shingles are compared in pairs of blocks.
     """
-    frequent, level = _frequent_shingles(docs, overlap)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, level))
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, overlap))
 
     def digest(text: pa.Array) -> dict[str, pa.Array]:
         keys, sizes, firsts = [], [], []
