@@ -152,6 +152,15 @@ def encode_chunks(bpe: WordBpe, chunks: set[str]) -> dict[str, bytes]:
     return {c: known[p[0]] if len(p) == 1 else b"".join([known[w] for w in p]) for c, p in parts.items()}
 
 
+def encode_texts(bpe: WordBpe, texts: list[str | None]) -> list[bytes]:
+    """The packed ids of each text; texts are split twice, which takes less memory than keeping their parts."""
+    chunks: set[str] = set()
+    for t in texts:
+        chunks.update(split_chunks(t or ""))
+    known = encode_chunks(bpe, chunks)
+    return [b"".join(map(known.__getitem__, split_chunks(t or ""))) for t in texts]
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str]) -> DataFrame:
     """``carry`` columns of every row with ``ids`` and ``decoded``.
 
@@ -167,9 +176,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str]) ->
     def encode(text: pa.Array) -> dict[str, pa.Array]:
         if not loaded:
             loaded.append(WordBpe.read(shared.value))
-        texts = [split_chunks(t or "") for t in text.to_pylist()]
-        known = encode_chunks(loaded[0], set().union(*texts))
-        ids = [b"".join(map(known.__getitem__, t)) for t in texts]
+        ids = encode_texts(loaded[0], text.to_pylist())
         return {"ids": pa.array(ids, pa.binary()), "decoded": pa.array(map(loaded[0].decode, ids), pa.string())}
 
     rows = docs.select(*carry, F.col("text").alias("_text"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodia.llm.bpe import WordBpe, encode_chunks, encode_documents, split_chunks
+from custodia.llm.bpe import WordBpe, encode_documents, encode_texts
 from custodia.llm.texts import Words, map_columns, schema_of
 from custodia.storage import cut_lineage
 
@@ -75,27 +75,33 @@ class AttentionModel:
     share: np.ndarray
     end: int
 
-    def forward(self, x: np.ndarray) -> dict[str, np.ndarray]:
-        """Log probabilities of the next class at every place of a batch of windows, with what training needs."""
+    def attend(self, x: np.ndarray) -> dict[str, np.ndarray]:
+        """What masked self-attention makes of each place of a batch of windows."""
         w = self.weights
         e = w["embed"][x] + w["place"]
         q, k, v = e @ w["query"], e @ w["key"], e @ w["value"]
-        s = q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5)
-        s = np.where(np.tri(WINDOW, dtype=bool), s, np.float32(-1e9))
-        a = np.exp(s - s.max(-1, keepdims=True))
-        a /= a.sum(-1, keepdims=True)
+        a = q @ k.transpose(0, 2, 1)
+        a *= np.float32(WIDTH**-0.5)
+        np.exp(np.minimum(a, 60, out=a), out=a)
+        a *= np.tri(WINDOW, dtype=np.float32)
+        a /= a.sum(-1, keepdims=True) + np.float32(1e-30)
         o = a @ v
-        h = e + o @ w["mix"]
-        z = h @ w["out"] + w["pair"][x]
-        z -= z.max(-1, keepdims=True)
-        z -= np.log(np.exp(z).sum(-1, keepdims=True))
-        return {"e": e, "q": q, "k": k, "v": v, "a": a, "o": o, "h": h, "logp": z}
+        return {"e": e, "q": q, "k": k, "v": v, "a": a, "o": o, "h": e + o @ w["mix"]}
+
+    def next_class(self, h: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of class ``y`` after ``x`` at each place, and those of all classes times a factor."""
+        z = h @ self.weights["out"]
+        z += self.weights["pair"][x]
+        own = np.take_along_axis(z, y[:, None], 1)[:, 0]
+        np.exp(np.minimum(z, 60, out=z), out=z)
+        return own - np.log(z.sum(1)), z
 
     def gradients(self, x: np.ndarray, y: np.ndarray, valid: np.ndarray) -> dict[str, np.ndarray]:
-        w, f = self.weights, self.forward(x)
+        w, f = self.weights, self.attend(x)
         flat = lambda t: t.reshape(-1, t.shape[-1])
         inputs = np.eye(CLASSES, dtype=np.float32)[x.ravel()]
-        dz = (np.exp(f["logp"]) - np.eye(CLASSES, dtype=np.float32)[y]) * (valid / max(1, valid.sum()))[..., None].astype(np.float32)
+        _, z = self.next_class(flat(f["h"]), x.ravel(), y.ravel())
+        dz = ((z / z.sum(1, keepdims=True)).reshape(*x.shape, -1) - np.eye(CLASSES, dtype=np.float32)[y]) * (valid / max(1, valid.sum()))[..., None].astype(np.float32)
         dh = dz @ w["out"].T
         do = dh @ w["mix"].T
         da = do @ f["v"].transpose(0, 2, 1)
@@ -124,8 +130,9 @@ class AttentionModel:
         total = np.zeros(len(docs))
         for a in range(0, len(x), _BATCH_WINDOWS):
             part = slice(a, a + _BATCH_WINDOWS)
-            logp = np.take_along_axis(self.forward(self.group[x[part]])["logp"], self.group[y[part]][..., None], -1)[..., 0]
-            total += np.bincount(text[part], ((logp + self.share[y[part]]) * counts[part]).sum(1, dtype=float), len(docs))
+            once, before, after = counts[part], self.group[x[part]], y[part][counts[part]]
+            logp, _ = self.next_class(self.attend(before)["h"][once], before[once], self.group[after])
+            total += np.bincount(np.repeat(text[part], once.sum(1)), logp + self.share[after], len(docs))
         return total / np.log(10)
 
 
@@ -140,6 +147,8 @@ def train_model(docs: list[np.ndarray], size: int, end: int, steps: int = STEPS,
     small = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
     weights = {"embed": small(CLASSES, WIDTH), "place": small(WINDOW, WIDTH), "query": small(WIDTH, WIDTH), "key": small(WIDTH, WIDTH),
                "value": small(WIDTH, WIDTH), "mix": small(WIDTH, WIDTH), "out": small(WIDTH, CLASSES), "pair": np.zeros((CLASSES, CLASSES), np.float32)}
+    unused = np.bincount(group, minlength=CLASSES) == 0
+    weights["pair"][:, unused] = -1e4  # no probability is left to classes without subwords
     model = AttentionModel(weights, group, share, end)
     if not docs:
         return model
@@ -151,7 +160,7 @@ def train_model(docs: list[np.ndarray], size: int, end: int, steps: int = STEPS,
     valid = (number * STRIDE)[:, None] + np.arange(WINDOW) < np.repeat(sizes, count)[:, None]
     pairs = np.bincount((x * CLASSES + y)[valid], minlength=CLASSES**2).reshape(CLASSES, CLASSES).astype(float)
     pairs += 5 * (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
-    weights["pair"] = np.log(pairs / pairs.sum(1, keepdims=True)).astype(np.float32)
+    weights["pair"][:] = np.where(unused, -1e4, np.log(pairs / pairs.sum(1, keepdims=True)))
     mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         rows = random.integers(0, len(x), 64)
@@ -205,9 +214,7 @@ def score_documents(docs: DataFrame, training: DataFrame, tokenizer_file: str, c
         model = AttentionModel(**parts)
         if not loaded:
             loaded.append(WordBpe.read(vocabulary))
-        chunks = [split_chunks(t or "") for t in text.to_pylist()]
-        coded = encode_chunks(loaded[0], set().union(*chunks))
-        subwords = [np.frombuffer(b"".join(map(coded.__getitem__, c)), "<u4") for c in chunks]
+        subwords = [np.frombuffer(x, "<u4") for x in encode_texts(loaded[0], text.to_pylist())]
         out: dict[str, list] = {k: [] for k in ("n_tokens", "known", "part", "rest")}
         for own in Words(text):
             own = np.append(own, _END_WORD).view(np.int64)
