@@ -25,9 +25,9 @@ from custodia.storage import cut_lineage
 
 ORDERS = 3
 # How many of the most frequent shingles the orders know; only speed depends on it.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 15
 # Bits, in words of 64, of the filter that tells which other shingles are repeated.
-REPEATED_WORDS = 1 << 20
+REPEATED_WORDS = 1 << 19
 # Shingles that one comparison task holds at a time.
 BLOCK_SHINGLES = 2_000_000
 # Tables of ids up to this length are sent to all tasks; longer ones are joined by shuffle.
@@ -64,14 +64,14 @@ def _frequent_shingles(docs: DataFrame, overlap: Overlap) -> tuple[np.ndarray, n
         return {"shingle": every[first[times > 1]].view(np.int64), "n": times[times > 1]}
 
     seen = cut_lineage(docs.select(F.col("text").alias("_text")).mapInArrow(map_columns(["_text"], repeated), "shingle long, n long"), "jaccard")
-    most = seen.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
-    shingles = most["shingle"].to_numpy(np.int64).view(np.uint64)
+    most = seen.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
+    shingles = most["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     bits = seen.groupBy(F.expr(f"shiftrightunsigned(shingle, 6) & {REPEATED_WORDS - 1}L").alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(shingle & 63 as int))")).alias("bits")).toPandas()
+        F.bit_or(F.expr("shiftleft(1L, cast(shingle & 63 as int))")).alias("bits")).toArrow()
     repeats = np.zeros(REPEATED_WORDS, np.int64)
-    repeats[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    return shingles[order], np.log2(np.maximum(most["n"].to_numpy(float), 1))[order].astype(np.uint64) + np.uint64(1), repeats.view(np.uint64)
+    repeats[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return shingles[order], np.log2(np.maximum(most["n"].to_numpy().astype(float), 1))[order].astype(np.uint64) + np.uint64(1), repeats.view(np.uint64)
 
 
 def _first(shingles: np.ndarray, count: int, order: int, frequent: np.ndarray, level: np.ndarray,

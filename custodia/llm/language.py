@@ -92,7 +92,7 @@ def learn_languages(docs: DataFrame, max_rows: int = 40_000, min_share: float =
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     shares = counts.join(totals, "lang").where(F.col("n") >= min_share * F.col("total"))
-    found = shares.select("lang", "gram", (F.col("n") / F.col("total")).alias("share")).toPandas()
+    found = shares.select("lang", "gram", (F.col("n") / F.col("total")).alias("share")).toArrow().to_pandas()
     languages = tuple(sorted(found["lang"].unique()))
     if len(languages) > 64:
         raise ValueError("a filter holds up to 64 languages")

@@ -196,7 +196,7 @@ def score_documents(docs: DataFrame, training: DataFrame, tokenizer_file: str, c
     spark = docs.sparkSession
     counts = cut_lineage(count_words(training), "word-counts")
     words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
+    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
     total = training.count()
     sample = training if total <= max_rows else training.where(
         F.pmod(F.xxhash64("text", F.lit(23)), F.lit(1_000_000)) < max(1, int(1_000_000 * max_rows / total)))
@@ -205,7 +205,7 @@ def score_documents(docs: DataFrame, training: DataFrame, tokenizer_file: str, c
         vocabulary = f.read()
     known = WordBpe.read(vocabulary)
     model = train_model(ids, len(known.tokens), known.special["<|endoftext|>"])
-    shared = spark.sparkContext.broadcast((vocabulary, vars(model), frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    shared = spark.sparkContext.broadcast((vocabulary, vars(model), frequent["word"].to_numpy(), frequent["n"].to_numpy()))
     share = tokens + 0.5 * (words + 1)
     loaded: list[WordBpe] = []
 

@@ -71,7 +71,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     picked = F.broadcast(known.withColumnRenamed("toxic", "label"))  # about max_rows pairs of numbers
     sample = docs.select("doc_id", F.col("text").alias("_text")).join(picked, "doc_id").select("doc_id", "label", "_text")
     found = sample.mapInArrow(map_columns(["_text"], lambda text: {"at": pa.array([x.astype(np.int32) for x in _features(text)], pa.list_(pa.int32()))}),
-                              "doc_id long, label int, at array<int>").toPandas()
+                              "doc_id long, label int, at array<int>").toArrow().to_pandas()
     found = found.sort_values("doc_id", kind="stable")
     if not len(found):
         return np.zeros(1 << FEATURE_BITS, np.float32), -3.0
