@@ -63,7 +63,8 @@ CATEGORIES = tuple(c for c, _ in RULES)
 
 # The name rule's match is captured as group 1 (its category depends on the
 # text before it), the filler as group 2; rule patterns capture nothing.
-_FILLER = r"[\p{L}\p{Nd}]+\s*|(?s:.)\s*"
+# It takes one blank at a time, so a name after several blanks is still seen.
+_FILLER = r"[\p{L}\p{Nd}]+\s?|(?s:.)\s?"
 DETECTOR = "|".join(
     (f"({_BEFORE}(?:{p}){_AFTER})" if c == "NAME" else f"(?:{_BEFORE}(?:{p}){_AFTER})") for c, p in RULES
 ) + f"|({_FILLER})"

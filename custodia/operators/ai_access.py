@@ -44,8 +44,9 @@ def model_access(usage: DataFrame, privileges: DataFrame, allowlist) -> DataFram
 
 
 def feature_coverage(spark: SparkSession, feature_roles: dict) -> DataFrame:
-    rows = [(r, f) for r, fns in feature_roles.items() for f in fns]
-    return spark.createDataFrame(rows, "feature_role string, function_name string")
+    """One row per feature role: ``every`` function but the named ones, or only those."""
+    rows = [(role, every, list(functions)) for role, (every, functions) in feature_roles.items()]
+    return spark.createDataFrame(rows, "feature_role string, every boolean, functions array<string>")
 
 
 def feature_access(usage: DataFrame, privileges: DataFrame, closure: DataFrame, coverage: DataFrame,
@@ -54,7 +55,8 @@ def feature_access(usage: DataFrame, privileges: DataFrame, closure: DataFrame,
     calls = usage.groupBy(calling_role().alias("role"), "function_name").agg(F.count(F.lit(1)).alias("calls"))
     has_priv = privileges.where((F.col("privilege") == ai_privilege) & (F.col("granted_on") == "ACCOUNT")).select(
         "role").distinct().withColumn("priv", F.lit(True))
-    covered = closure.join(F.broadcast(coverage), F.col("inherited_role") == F.col("feature_role")).select(
+    rights = closure.join(F.broadcast(coverage), F.col("inherited_role") == F.col("feature_role")).select("role", "every", "functions")
+    covered = calls.join(rights, "role").where(F.col("every") != F.array_contains("functions", F.col("function_name"))).select(
         "role", "function_name").distinct().withColumn("covered", F.lit(True))
     j = calls.join(has_priv, "role", "left").join(covered, ["role", "function_name"], "left")
     reason = (F.when(F.col("priv").isNull(), F.lit("NO_AI_PRIVILEGE"))

@@ -47,7 +47,7 @@ def _model_udf(model: TextModel):
                 try:
                     outputs[i] = list(model([prompts.iloc[i]]))[0]
                 except Exception as e:
-                    errors[i] = f"{type(e).__name__}: {e}"[:500]
+                    errors[i] = f"{type(e).__name__}: {e}"
         for i, p in enumerate(prompts):
             if p is None:
                 errors[i] = "empty prompt"

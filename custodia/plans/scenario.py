@@ -88,15 +88,14 @@ REGION_GROUPS = {"EU": ("eu-west", "eu-central"), "US": ("us-east", "us-west")}
 HOME_REGION = "eu-west"
 RESIDENCY_SETTING = "EU"
 
-# Feature roles and the AI functions each covers.
-ALL_AI_FUNCTIONS = ("COMPLETE", "REDACT", "EXTRACT", "TRANSLATE", "SENTIMENT", "EMBED_TEXT",
-                    "PARSE_DOCUMENT", "CLASSIFY_TEXT", "SUMMARIZE")
+# Feature roles: whether each covers every AI function, and the functions that
+# are left out of that or, for the others, the only ones covered.
 FEATURE_ROLES = {
-    "AI_FULL_USER": ALL_AI_FUNCTIONS,
-    "AI_FUNCTIONS_USER": tuple(f for f in ALL_AI_FUNCTIONS if f != "EMBED_TEXT"),
-    "AI_EMBED_USER": ("EMBED_TEXT",),
-    "AI_AGENT_USER": (),
-    "AI_CODE_USER": (),
+    "AI_FULL_USER": (True, ()),
+    "AI_FUNCTIONS_USER": (True, ("EMBED_TEXT",)),
+    "AI_EMBED_USER": (False, ("EMBED_TEXT",)),
+    "AI_AGENT_USER": (False, ()),
+    "AI_CODE_USER": (False, ()),
 }
 AI_PRIVILEGE = "USE AI FUNCTIONS"
 

@@ -95,8 +95,8 @@ def staged_file_listing(spark: SparkSession, folder: str, prefix: str = "stage/"
 
 def table_row_counts(spark: SparkSession, folder: str, tables=BUSINESS_TABLES) -> DataFrame:
     """Row count of every table; the per-table counts are one Spark job over all scans."""
-    parts = [read_table(spark, folder, t).select(F.lit(t).alias("table_name"), F.lit(1).alias("one"))
-             .groupBy("table_name").agg(F.count("one").alias("row_count")) for t in tables]
+    parts = [read_table(spark, folder, t).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(t).alias("table_name"), "row_count") for t in tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
