@@ -30,6 +30,8 @@ FREQUENT = 1 << 15
 REPEATED_WORDS = 1 << 19
 # Shingles that one comparison task holds at a time.
 BLOCK_SHINGLES = 2_000_000
+# Documents whose shingles a task holds at a time while it reads texts.
+BATCH_ROWS = 1_000
 # Tables of ids up to this length are sent to all tasks; longer ones are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -187,7 +189,7 @@ def link_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
         return {"text_key": pa.array(keys, pa.binary()), "n_shingles": pa.array(sizes, pa.int64()), "first": pa.array(firsts, pa.list_(pa.int64()))}
 
     rows = cut_lineage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").alias("_text")).mapInArrow(
-        map_columns(["_text"], digest), "doc_id long, text_hash long, text_key binary, n_shingles long, first array<long>"), "jaccard")
+        map_columns(["_text"], digest, BATCH_ROWS), "doc_id long, text_hash long, text_key binary, n_shingles long, first array<long>"), "jaccard")
     classes = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("id"))
     one_each = rows.join(classes, (rows["doc_id"] == classes["id"]) & (rows["text_key"] == classes["text_key"])).select(
         F.lit(0).alias("part"), "id", F.col("n_shingles").alias("n"), F.explode("first").alias("shingle"))
@@ -201,7 +203,7 @@ def link_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
 
     arrays = "".join(f", first{k} array<long>" for k in range(1, ORDERS))
     sets = cut_lineage(docs.select("doc_id", F.col("text").alias("_text")).join(_small(groups), "doc_id").mapInArrow(
-        map_columns(["_text"], reread), f"doc_id long, part long{arrays}, shingles array<long>"), "jaccard").withColumnRenamed("doc_id", "id")
+        map_columns(["_text"], reread, BATCH_ROWS), f"doc_id long, part long{arrays}, shingles array<long>"), "jaccard").withColumnRenamed("doc_id", "id")
     parts = sets.select("id", "part")
     for k in range(1, ORDERS):
         firsts = sets.select("id", F.size("shingles").alias("n"), F.explode(f"first{k}").alias("shingle"))

@@ -137,14 +137,19 @@ def schema_of(rows: DataFrame, made: str) -> str:
     return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]), made])
 
 
-def map_columns(inputs: list[str], compute: Callable[..., dict[str, object]]):
-    """A function for ``mapInArrow`` that replaces the ``inputs`` columns by what ``compute`` returns for them."""
+def map_columns(inputs: list[str], compute: Callable[..., dict[str, object]], rows: int | None = None):
+    """A function for ``mapInArrow`` that replaces the ``inputs`` columns by what ``compute`` returns for them.
+
+    With ``rows``, ``compute`` sees no more than that many rows at a time, which bounds what it holds in memory.
+    """
 
     def run(batches):
-        for batch in batches:
-            columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in inputs}
-            made = compute(*(batch.column(batch.schema.get_field_index(n)) for n in inputs))
-            columns |= {n: x if isinstance(x, pa.Array) else pa.array(x) for n, x in made.items()}
-            yield pa.RecordBatch.from_pydict(columns)
+        for whole in batches:
+            for start in range(0, len(whole), rows or len(whole) or 1):
+                batch = whole.slice(start, rows)
+                columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in inputs}
+                made = compute(*(batch.column(batch.schema.get_field_index(n)) for n in inputs))
+                columns |= {n: x if isinstance(x, pa.Array) else pa.array(x) for n, x in made.items()}
+                yield pa.RecordBatch.from_pydict(columns)
 
     return run
