@@ -16,13 +16,16 @@ def calling_role(role_names: str = "role_names") -> F.Column:
     return F.upper(F.try_element_at(F.col(role_names), F.lit(1)))
 
 
-def residency(usage: DataFrame, spark: SparkSession, model_regions: dict, groups: dict, setting: str) -> DataFrame:
-    """Per model: its region, calls, and whether the residency setting lets it serve."""
-    allowed_regions = set(groups.get(setting, (setting,)))
+def residency(usage: DataFrame, spark: SparkSession, model_regions: dict, groups: dict, setting: str, home: str) -> DataFrame:
+    """Per model: its region, calls, and whether the residency setting lets it serve.
+
+    ``setting`` is ``DISABLED`` (the ``home`` region only), ``ANY_REGION`` or the name of a group of regions.
+    """
+    allowed_regions = {**groups, "DISABLED": (home,), "ANY_REGION": model_regions.values()}[setting]
     regions = spark.createDataFrame(list(model_regions.items()), "model_name string, region string")
     calls = usage.where(F.col("model_name").isNotNull()).groupBy("model_name").agg(F.count(F.lit(1)).alias("calls"))
     j = calls.join(F.broadcast(regions), "model_name", "left")
-    inside = F.col("region").isin(*sorted(allowed_regions))
+    inside = F.col("region").isin(*sorted(set(allowed_regions)))
     reason = (F.when(F.col("region").isNull(), F.lit("UNKNOWN_MODEL"))
               .when(inside, F.lit("REGION_GROUP")).otherwise(F.lit("OUT_OF_REGION")))
     return j.select("model_name", "region", "calls", (reason == "REGION_GROUP").alias("allowed"),
@@ -30,7 +33,10 @@ def residency(usage: DataFrame, spark: SparkSession, model_regions: dict, groups
 
 
 def model_access(usage: DataFrame, privileges: DataFrame, allowlist) -> DataFrame:
-    """Per (role, model): calls and the first rule that allows them (grant on the model, on all, allow-list)."""
+    """Per (role, model): calls and the first rule that allows them (grant on the model, on all, allow-list).
+
+    ``allowlist`` holds model names, or is ``ALL`` or ``None`` for every model or no model.
+    """
     calls = usage.where(F.col("model_name").isNotNull()).groupBy(
         calling_role().alias("role"), "model_name").agg(F.count(F.lit(1)).alias("calls"))
     grants = privileges.where((F.col("privilege") == "USAGE") & (F.col("granted_on") == "MODEL")).select(
@@ -38,8 +44,9 @@ def model_access(usage: DataFrame, privileges: DataFrame, allowlist) -> DataFram
     specific = grants.where(F.col("model_name") != "*").withColumn("specific", F.lit(True))
     every = grants.where(F.col("model_name") == "*").select("role").withColumn("every", F.lit(True))
     j = calls.join(specific, ["role", "model_name"], "left").join(every, "role", "left")
+    listed = F.lit(allowlist == "ALL") if allowlist in ("ALL", "None", None) else F.col("model_name").isin(*allowlist)
     reason = (F.when(F.col("specific"), F.lit("MODEL_GRANT")).when(F.col("every"), F.lit("ALL_MODELS_GRANT"))
-              .when(F.col("model_name").isin(*allowlist), F.lit("ALLOWLIST")).otherwise(F.lit("DENIED")))
+              .when(listed, F.lit("ALLOWLIST")).otherwise(F.lit("DENIED")))
     return j.select("role", "model_name", "calls", (reason != "DENIED").alias("allowed"), reason.alias("reason"))
 
 

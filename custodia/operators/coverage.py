@@ -30,7 +30,11 @@ def bindings_frame(spark: SparkSession, tag_bindings, direct_bindings) -> tuple[
 
 def resolve_policies(tags: DataFrame, families: DataFrame, tag_bindings: DataFrame,
                      direct_bindings: DataFrame) -> DataFrame:
-    """One row per column with a binding: which policy protects it and how."""
+    """One row per column with a binding: which policy protects it and how.
+
+    A direct binding beats those of tags. Different masks of equal standing on
+    one column are an error, and none of them is chosen.
+    """
     bound_tags = tag_bindings.select("tag").distinct()
     tagged = tags.join(F.broadcast(bound_tags), "tag").select("table_name", "column_name", "tag").distinct()
     via_tag = (
@@ -45,8 +49,11 @@ def resolve_policies(tags: DataFrame, families: DataFrame, tag_bindings: DataFra
     both = via_tag.unionByName(direct)
     best = both.groupBy("table_name", "column_name").agg(
         F.max_by(F.struct("type_family", "policy", "source", "tag", "error"),
-                 F.struct("prio", F.coalesce(F.col("policy"), F.lit("")))).alias("b"))
-    return best.select("table_name", "column_name", "b.type_family", "b.policy", "b.source", "b.tag", "b.error")
+                 F.struct("prio", F.coalesce(F.col("policy"), F.lit("")))).alias("b"),
+        *(F.size(F.collect_set(F.when(F.col("source") == s, F.col("policy")))).alias(s) for s in ("TAG", "DIRECT")))
+    conflict = F.when(F.col("b.source") == "DIRECT", F.col("DIRECT") > 1).otherwise(F.col("TAG") > 1)
+    return best.select("table_name", "column_name", "b.type_family", F.when(~conflict, F.col("b.policy")).alias("policy"), "b.source",
+                       "b.tag", F.when(conflict, F.lit("conflicting masks")).otherwise(F.col("b.error")).alias("error"))
 
 
 def policy_inventory(spark: SparkSession, resolved: DataFrame, row_policies, projection_constraints) -> DataFrame:

@@ -12,6 +12,8 @@ from custodia.operators.usage import ntz
 from custodia.plans import scenario as sc
 from custodia.plans.entitlements import Entitlements
 from custodia.plans.governed import governed_personnel
+from custodia.plans.landing import default_target
+from custodia.sources.landing import read_or_none
 from custodia.sources.tables import read_table
 
 PROMPT_ROLES = sc.CORE_ROLES
@@ -23,7 +25,7 @@ CREDITS_PER_1K_TOKENS = "0.002"
 
 def residency_audit(spark: SparkSession, folder: str) -> DataFrame:
     usage = read_table(spark, folder, "ai_usage")
-    return ax.residency(usage, spark, sc.MODEL_REGIONS, sc.REGION_GROUPS, sc.RESIDENCY_SETTING)
+    return ax.residency(usage, spark, sc.MODEL_REGIONS, sc.REGION_GROUPS, sc.RESIDENCY_SETTING, sc.HOME_REGION)
 
 
 def model_access_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +74,8 @@ def governed_prompt_inference(spark: SparkSession, folder: str, model: inf.TextM
     A role may call when its model access is a grant or the allow-list and
     it holds the AI privilege with a feature role covering the function.
     Calls are appended to an inference log shaped like the usage log, so
-    the cost reports read them like any other call.
+    the cost reports read them like any other call. A call that a former run
+    has logged is not logged again.
     """
     model = model or inf.first_words_model()
     ent = Entitlements(spark, folder)
@@ -101,6 +104,9 @@ def governed_prompt_inference(spark: SparkSession, folder: str, model: inf.TextM
         F.sha2(F.concat_ws("|", "role", F.coalesce(F.col("employe_id").cast("string"), F.lit("count")),
                            "prompt"), 256).substr(1, 24).alias("query_id"),
         F.array("role").alias("role_names"), F.lit("BATCH").alias("client"), ntz(sc.AS_OF).alias("ingested_at"))
-    target = log_target or f"{storage.shared_root(spark)}/custodia/tables/inference_log"
+    target = log_target or default_target(spark, folder, "inference_log")
+    known = read_or_none(spark, target)
+    if known is not None:
+        log = log.join(known.select("query_id"), "query_id", "left_anti").select(*known.columns)
     log.write.mode("append").parquet(target)
     return results

@@ -14,6 +14,7 @@ from custodia.functions import pii
 from custodia.operators import policies as pol
 from custodia.plans import scenario as sc
 from custodia.plans.entitlements import Entitlements
+from custodia.plans.landing import default_target
 from custodia.sources.tables import read_table
 
 # Categories the selective redaction hides.
@@ -108,7 +109,7 @@ def redacted_transcripts(spark: SparkSession, folder: str) -> DataFrame:
 
 def transcript_redaction_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the redacted transcript table, replacing any earlier copy, and return it as stored."""
-    path = target or f"{storage.shared_root(spark)}/custodia/tables/transcripts_redacted"
+    path = target or default_target(spark, folder, "transcripts_redacted")
     return storage.write_table(redacted_transcripts(spark, folder), path, mode="overwrite")
 
 
