@@ -13,9 +13,11 @@ import json
 import unicodedata
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ from custodia.llm.texts import distinct, map_columns, schema_of
 _WORD_END = "</w>"
 # Contractions, runs of letters, single digits and runs of other signs.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-_CHUNK = regex.compile(r"\P{White_Space}+")
-_SEPARATOR_CONTROLS = regex.compile("[\x1c-\x1f]")  # str.split takes them for white space
+# The characters of the Unicode property White_Space, which no token crosses.
+_WHITE_SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 _NEVER = np.int64(1 << 40)
 
 
@@ -76,7 +78,7 @@ class WordBpe:
         data = np.frombuffer(b"\0".join(coded) + b"\0", np.uint8)
         symbol = self.inner[data]
         symbol[ends - 1], symbol[ends] = self.last[data[ends - 1]], -1
-        after, before = np.arange(1, len(symbol) + 1), np.arange(-1, len(symbol) - 1)
+        after, before = np.arange(1, len(symbol) + 1, dtype=np.int32), np.arange(-1, len(symbol) - 1, dtype=np.int32)
         after[-1] = before[0] = len(symbol) - 1
         places: dict[int, list[np.ndarray]] = defaultdict(list)
         active: list[int] = []
@@ -117,14 +119,15 @@ class WordBpe:
         ids = symbol[left]
         return ids[ids >= 0], np.concatenate([[0], np.cumsum(ids >= 0)[ids == -1]])
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens of packed ids, joined by blanks."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The tokens of each text, joined by blanks; ``bounds`` says where the ids of each begin and end."""
+        shown = pa.array(self.tokens, pa.large_string()).take(pa.array(ids))
+        return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), shown), pa.scalar(" ", pa.large_string()))
 
 
-def split_chunks(text: str) -> list[str]:
-    """The runs of a text without white space, which no token crosses."""
-    return _CHUNK.findall(text) if _SEPARATOR_CONTROLS.search(text) else text.split()
+def _runs(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several runs, one run after the other."""
+    return np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def _pieces(chunk: str, special: list[str]) -> list[str]:
@@ -139,26 +142,32 @@ def _pieces(chunk: str, special: list[str]) -> list[str]:
     return [word] if word.isalpha() else _PIECE.findall(word)
 
 
-def encode_chunks(bpe: WordBpe, chunks: set[str]) -> dict[str, bytes]:
-    """The packed ids of each chunk; every distinct word is merged once."""
+def _encode_chunks(bpe: WordBpe, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all chunks in a row and where each begins; every distinct word is merged once."""
     special = list(bpe.special)
-    parts = {c: _pieces(c, special) for c in chunks}
-    words = list({w for p in parts.values() for w in p} - set(special))
-    known = {s: np.array([i], "<u4").tobytes() for s, i in bpe.special.items()}
-    if words:
-        ids, starts = bpe.merge(words)
-        packed, bounds = ids.astype("<u4").tobytes(), (4 * starts).tolist()
-        known.update((w, packed[a:b]) for w, a, b in zip(words, bounds, bounds[1:]))
-    return {c: known[p[0]] if len(p) == 1 else b"".join([known[w] for w in p]) for c, p in parts.items()}
-
-
-def encode_texts(bpe: WordBpe, texts: list[str | None]) -> list[bytes]:
-    """The packed ids of each text; texts are split twice, which takes less memory than keeping their parts."""
-    chunks: set[str] = set()
-    for t in texts:
-        chunks.update(split_chunks(t or ""))
-    known = encode_chunks(bpe, chunks)
-    return [b"".join(map(known.__getitem__, split_chunks(t or ""))) for t in texts]
+    parts = [_pieces(c, special) for c in chunks]
+    words = pa.array(chain.from_iterable(parts), pa.large_string()).dictionary_encode()
+    if not len(words):
+        return np.zeros(0, np.uint32), np.zeros(len(chunks) + 1, np.int64)
+    known, word = words.dictionary.to_pylist(), words.indices.to_numpy()
+    ids, starts = bpe.merge(known)
+    begin, sizes = starts[:-1].copy(), np.diff(starts)
+    for k, token in enumerate(special):
+        if token in known:
+            begin[known.index(token)], sizes[known.index(token)] = len(ids) + k, 1
+    ids = np.concatenate([ids, list(bpe.special.values())]).astype(np.uint32)
+    ends = np.concatenate([[0], np.cumsum(sizes[word])])
+    return ids[_runs(begin[word], sizes[word])], ends[np.concatenate([[0], np.cumsum([len(p) for p in parts])])]
+
+
+def encode_texts(bpe: WordBpe, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and where those of each text begin and end."""
+    split = pc.split_pattern_regex(text.fill_null(""), _WHITE_SPACE)
+    chunks = split.flatten().dictionary_encode()
+    ids, starts = _encode_chunks(bpe, chunks.dictionary.to_pylist())
+    chunk = chunks.indices.to_numpy()
+    sizes = np.diff(starts)[chunk]
+    return ids[_runs(starts[chunk], sizes)], np.concatenate([[0], np.cumsum(sizes)])[split.offsets.to_numpy()]
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str]) -> DataFrame:
@@ -176,8 +185,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str]) ->
     def encode(text: pa.Array) -> dict[str, pa.Array]:
         if not loaded:
             loaded.append(WordBpe.read(shared.value))
-        ids = encode_texts(loaded[0], text.to_pylist())
-        return {"ids": pa.array(ids, pa.binary()), "decoded": pa.array(map(loaded[0].decode, ids), pa.string())}
+        ids, bounds = encode_texts(loaded[0], text)
+        packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(text), [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4"))])
+        return {"ids": packed.cast(pa.binary()), "decoded": loaded[0].decode(ids, bounds).cast(pa.string())}
 
     rows = docs.select(*carry, F.col("text").alias("_text"))
     return rows.mapInArrow(map_columns(["_text"], encode), schema_of(rows, "ids binary, decoded string"))

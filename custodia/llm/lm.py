@@ -214,7 +214,8 @@ def score_documents(docs: DataFrame, training: DataFrame, tokenizer_file: str, c
         model = AttentionModel(**parts)
         if not loaded:
             loaded.append(WordBpe.read(vocabulary))
-        subwords = [np.frombuffer(x, "<u4") for x in encode_texts(loaded[0], text.to_pylist())]
+        ids, bounds = encode_texts(loaded[0], text)
+        subwords = np.split(ids, bounds[1:-1]) if len(text) else []
         out: dict[str, list] = {k: [] for k in ("n_tokens", "known", "part", "rest")}
         for own in Words(text):
             own = np.append(own, _END_WORD).view(np.int64)
