@@ -4,7 +4,9 @@ Sort two similar sets by any common order and their first elements must meet.
 Documents that share a prefix shingle are brought into one group, group by
 group again under the next order, and only those that stay together under
 every order are compared exactly. Frequent shingles come last in each order,
-so passages that many documents share rarely bring documents together.
+so passages that many documents share rarely bring documents together. A
+quarter of all shingles is counted over all texts: those that only one text has
+match nothing and come first, so a text with enough of its own meets no other.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -76,16 +78,43 @@ def _frequent_shingles(docs: DataFrame, overlap: Overlap) -> tuple[np.ndarray, n
     return shingles[order], np.log2(np.maximum(most["n"].to_numpy().astype(float), 1))[order].astype(np.uint64) + np.uint64(1), repeats.view(np.uint64)
 
 
+def _counted(shingles: np.ndarray) -> np.ndarray:
+    """Which shingles are counted over all texts."""
+    return shingles >> np.uint64(62) == 0
+
+
 def _first(shingles: np.ndarray, count: int, order: int, frequent: np.ndarray, level: np.ndarray,
            repeats: np.ndarray) -> np.ndarray:
-    """The first ``count`` shingles when sorted by frequency level, then by a hash of their own in each order."""
+    """The first ``count`` shingles, sorted by frequency level, then by a hash of their own in each order.
+
+    Counted ones follow after all others.
+    """
     key = mix(shingles ^ np.uint64(order * 0x51ED270B0F5A3C9D & (1 << 64) - 1)) >> np.uint64(6)
     often = repeats[(shingles >> np.uint64(6)) & np.uint64(REPEATED_WORDS - 1)] >> (shingles & np.uint64(63)) & np.uint64(1)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
         often = np.where(frequent[at] == shingles, level[at], often)
     key |= often << np.uint64(58)
-    return shingles[np.argpartition(key, count - 1)[:count]] if count < len(key) else shingles
+    key[_counted(shingles)] |= np.uint64(1 << 63)
+    if count < len(key):
+        front = np.argpartition(key, count - 1)[:count]
+        shingles, key = shingles[front], key[front]
+    return shingles[np.argsort(key)]
+
+
+def _single_shingles(sets: DataFrame) -> DataFrame:
+    """How many of its ``counted`` shingles a ``text`` shares with no other: ``text`` and ``single``, if there are any."""
+    owners = sets.select("text", F.explode("counted").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("text").alias("text"))
+    return owners.where("n = 1").groupBy("text").agg(F.count("*").cast("int").alias("single"))
+
+
+def _prefix_left(first: str) -> Column:
+    """``first`` without the places that the ``single`` shingles of a text take before it.
+
+    A counted shingle at its end means that the text has too few others; then all are kept.
+    """
+    whole = F.shiftrightunsigned(F.element_at(first, -1), 62) == 0
+    return F.when(whole, F.col(first)).otherwise(F.slice(first, F.lit(1), F.greatest(F.lit(0), F.size(first) - F.col("single"))))
 
 
 def _together(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -181,19 +210,26 @@ def link_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, overlap))
 
     def digest(text: pa.Array) -> dict[str, pa.Array]:
-        keys, sizes, firsts = [], [], []
+        keys, sizes, firsts, counted = [], [], [], []
         for own, shingles in overlap.sets(text):
             keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
             sizes.append(len(shingles))
             firsts.append(_first(shingles, overlap.prefix(len(shingles)), 0, *shared.value).view(np.int64) if len(shingles) else None)
-        return {"text_key": pa.array(keys, pa.binary()), "n_shingles": pa.array(sizes, pa.int64()), "first": pa.array(firsts, pa.list_(pa.int64()))}
+            counted.append(shingles[_counted(shingles)].view(np.int64))
+        return {"text_key": pa.array(keys, pa.binary()), "n_shingles": pa.array(sizes, pa.int64()), "first": pa.array(firsts, pa.list_(pa.int64())),
+                "counted": pa.array(counted, pa.list_(pa.int64()))}
 
     rows = cut_lineage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").alias("_text")).mapInArrow(
-        map_columns(["_text"], digest, BATCH_ROWS), "doc_id long, text_hash long, text_key binary, n_shingles long, first array<long>"), "jaccard")
+        map_columns(["_text"], digest, BATCH_ROWS), "doc_id long, text_hash long, text_key binary, n_shingles long, first array<long>, counted array<long>"), "jaccard")
     classes = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("id"))
-    one_each = rows.join(classes, (rows["doc_id"] == classes["id"]) & (rows["text_key"] == classes["text_key"])).select(
-        F.lit(0).alias("part"), "id", F.col("n_shingles").alias("n"), F.explode("first").alias("shingle"))
-    groups = _together(one_each, overlap.percent).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
+    one_each = rows.join(classes.withColumnRenamed("id", "doc_id"), ["doc_id", "text_key"]).select(
+        F.xxhash64("text_key").alias("text"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "first", "counted")
+    singles = _single_shingles(one_each)
+    prefixes = cut_lineage(one_each.drop("counted").join(singles, "text", "left").fillna(0, ["single"]).withColumn("first", _prefix_left("first")).where(
+        F.size("first") > 0), "jaccard")
+    groups = _together(prefixes.select(F.lit(0).alias("part"), "id", "n", F.explode("first").alias("shingle")), overlap.percent).join(
+        prefixes.groupBy(F.col("id").alias("node")).agg(F.min("single").alias("single")), "node").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("part"), "single")
 
     def reread(text: pa.Array) -> dict[str, pa.Array]:
         sets = [s for _, s in overlap.sets(text)]
@@ -203,10 +239,10 @@ def link_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
 
     arrays = "".join(f", first{k} array<long>" for k in range(1, ORDERS))
     sets = cut_lineage(docs.select("doc_id", F.col("text").alias("_text")).join(_small(groups), "doc_id").mapInArrow(
-        map_columns(["_text"], reread, BATCH_ROWS), f"doc_id long, part long{arrays}, shingles array<long>"), "jaccard").withColumnRenamed("doc_id", "id")
+        map_columns(["_text"], reread, BATCH_ROWS), f"doc_id long, part long, single int{arrays}, shingles array<long>"), "jaccard").withColumnRenamed("doc_id", "id")
     parts = sets.select("id", "part")
     for k in range(1, ORDERS):
-        firsts = sets.select("id", F.size("shingles").alias("n"), F.explode(f"first{k}").alias("shingle"))
+        firsts = sets.select("id", F.size("shingles").alias("n"), F.explode(_prefix_left(f"first{k}")).alias("shingle"))
         parts = _together(firsts.join(_small(parts), "id"), overlap.percent).select(F.col("node").alias("id"), F.col("component").alias("part"))
     sizes = sets.select("id", F.size("shingles").alias("n")).join(_small(parts), "id")
     blocks = sizes.groupBy("part").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
@@ -218,7 +254,7 @@ def link_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     links = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_compare(overlap.percent), "a long, b long")
     found = connected_components(links).select(F.col("node").alias("id"), "component")
     of_class = classes.join(found, "id", "left").select("text_key", F.coalesce("component", "id").alias("component_id"))
-    return (rows.drop("first").join(of_class, "text_key", "left")
+    return (rows.drop("first", "counted").join(of_class, "text_key", "left")
             .select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
 
 
