@@ -170,12 +170,12 @@ def encode_texts(bpe: WordBpe, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids[_runs(starts[chunk], sizes)], np.concatenate([[0], np.cumsum(sizes)])[split.offsets.to_numpy()]
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str]) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str], decode: bool = True) -> DataFrame:
     """``carry`` columns of every row with ``ids`` and ``decoded``.
 
     ``ids`` holds the token ids of the whole text as little-endian unsigned
     32-bit integers, as training shards store them; ``decoded`` is the text
-    that these ids stand for. A null, empty or blank text has no ids. Special
+    that these ids stand for, left out without ``decode``. A null, empty or blank text has no ids. Special
     tokens written out in a text become their ids.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -187,7 +187,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str]) ->
             loaded.append(WordBpe.read(shared.value))
         ids, bounds = encode_texts(loaded[0], text)
         packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(text), [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4"))])
-        return {"ids": packed.cast(pa.binary()), "decoded": loaded[0].decode(ids, bounds).cast(pa.string())}
+        made = {"ids": packed.cast(pa.binary())}
+        return made | {"decoded": loaded[0].decode(ids, bounds).cast(pa.string())} if decode else made
 
     rows = docs.select(*carry, F.col("text").alias("_text"))
-    return rows.mapInArrow(map_columns(["_text"], encode), schema_of(rows, "ids binary, decoded string"))
+    return rows.mapInArrow(map_columns(["_text"], encode), schema_of(rows, "ids binary, decoded string" if decode else "ids binary"))

@@ -2,9 +2,11 @@
 
 The model reads subword ids. It predicts the class of the next subword from the
 ones before it, by masked self-attention plus a table of neighbouring classes;
-a subword's share within its class completes its probability. It is trained
-with numpy on a sample. Texts are scored in overlapping windows: each token
-counts once, in the window where it has the most context before it.
+a subword's share within its class completes its probability. Classes, shares
+and the table are counted over the whole corpus. The attention weights are
+trained on all of it: each task fits them to its texts, and their mean over all
+tasks is where the next round begins. Texts are read in overlapping windows:
+each token counts once, in the window where it has the most context before it.
 
 The word counts cover the whole corpus. The most frequent words travel to the
 tasks; the others are looked up by a join.
@@ -13,6 +15,7 @@ tasks; the others are looked up by a join.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,31 +31,35 @@ CLASSES = 128
 WIDTH = 16
 WINDOW = 32
 STRIDE = 24
-TRAINING_ROWS = 2_000
+# Each text is learned from in one of the rounds.
+ROUNDS = 3
+# Steps to train for at least; a small corpus is gone through several times for them.
 STEPS = 800
+STEP_WINDOWS = 64
 FREQUENT_WORDS = 1 << 17
 _END_WORD = np.uint64(0x656E64)
 _BATCH_WINDOWS = 256
+_BATCH_TOKENS = 500_000
 
 
-def _classes(docs: list[np.ndarray], size: int) -> np.ndarray:
-    """A class for every subword id: subwords with like neighbours share one, rare and unseen ones the last."""
-    ids = np.concatenate(docs) if docs else np.zeros(0, np.int64)
-    n = np.bincount(ids, minlength=size)
-    out = np.full(size, CLASSES - 1)
+def _neighbours(n: np.ndarray) -> np.ndarray:
+    """The number of each subword as a neighbour, from its count: the most frequent have their own, the others share the last."""
+    near = np.full(len(n), CLASSES - 1)
+    near[np.argsort(-n, kind="stable")[:CLASSES - 1]] = np.arange(min(len(n), CLASSES - 1))
+    return near
+
+
+def _classes(n: np.ndarray, traits: np.ndarray) -> np.ndarray:
+    """A class for every subword id: subwords with like neighbours share one, rare and unseen ones the last.
+
+    ``n`` counts each subword, ``traits`` the neighbours on both sides of each.
+    """
+    out = np.full(len(n), CLASSES - 1)
     by_count = np.argsort(-n, kind="stable")
-    alone, near = by_count[:CLASSES // 4], np.full(size, CLASSES - 1)
-    near[by_count[:CLASSES - 1]] = np.arange(min(size, CLASSES - 1))
-    seen = by_count[CLASSES // 4:np.count_nonzero(n > 1)]
+    alone, seen = by_count[:CLASSES // 4], by_count[CLASSES // 4:np.count_nonzero(n > 1)]
     out[alone[n[alone] > 1]] = np.arange(np.count_nonzero(n[alone] > 1))
     if len(seen):
-        row = np.full(size, -1)
-        row[seen] = np.arange(len(seen))
-        traits = np.zeros((2, len(seen) * CLASSES))
-        for side, (own, other) in enumerate(((ids[1:], ids[:-1]), (ids[:-1], ids[1:]))):
-            known = row[own] >= 0
-            traits[side] = np.bincount(row[own[known]] * CLASSES + near[other[known]], minlength=len(seen) * CLASSES)
-        x = np.sqrt(np.concatenate(traits.reshape(2, len(seen), CLASSES), axis=1)).astype(np.float32)
+        x = np.sqrt(traits[seen], dtype=np.float32)
         x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
         first, count = CLASSES // 4, CLASSES - 1 - CLASSES // 4
         centres = x[np.linspace(0, min(len(seen) - 1, 4 * count), count).astype(int)]
@@ -96,21 +103,25 @@ class AttentionModel:
         np.exp(np.minimum(z, 60, out=z), out=z)
         return own - np.log(z.sum(1)), z
 
-    def gradients(self, x: np.ndarray, y: np.ndarray, valid: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        """How the mean loss over the places that count changes with each weight."""
         w, f = self.weights, self.attend(x)
         flat = lambda t: t.reshape(-1, t.shape[-1])
-        inputs = np.eye(CLASSES, dtype=np.float32)[x.ravel()]
-        _, z = self.next_class(flat(f["h"]), x.ravel(), y.ravel())
-        dz = ((z / z.sum(1, keepdims=True)).reshape(*x.shape, -1) - np.eye(CLASSES, dtype=np.float32)[y]) * (valid / max(1, valid.sum()))[..., None].astype(np.float32)
-        dh = dz @ w["out"].T
+        h, before, after = f["h"][counts], x[counts], y[counts]
+        _, dz = self.next_class(h, before, after)
+        dz /= dz.sum(1, keepdims=True)
+        dz[np.arange(len(after)), after] -= 1
+        dz /= np.float32(len(after))
+        dh = np.zeros_like(f["h"])
+        dh[counts] = dz @ w["out"].T
         do = dh @ w["mix"].T
         da = do @ f["v"].transpose(0, 2, 1)
         ds = f["a"] * (da - (da * f["a"]).sum(-1, keepdims=True)) / np.float32(WIDTH**0.5)
         dq, dk, dv = ds @ f["k"], ds.transpose(0, 2, 1) @ f["q"], f["a"].transpose(0, 2, 1) @ do
         de = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-        e = flat(f["e"]).T
-        return {"out": flat(f["h"]).T @ flat(dz), "pair": inputs.T @ flat(dz), "mix": flat(f["o"]).T @ flat(dh), "query": e @ flat(dq),
-                "key": e @ flat(dk), "value": e @ flat(dv), "embed": inputs.T @ flat(de), "place": de.sum(0)}
+        e, inputs = flat(f["e"]).T, np.eye(CLASSES, dtype=np.float32)
+        return {"out": h.T @ dz, "pair": inputs[before].T @ dz, "mix": flat(f["o"]).T @ flat(dh), "query": e @ flat(dq),
+                "key": e @ flat(dk), "value": e @ flat(dv), "embed": inputs[x.ravel()].T @ flat(de), "place": de.sum(0)}
 
     def windows(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, next ids, which places count, and the text of each window; every token counts once."""
@@ -136,39 +147,92 @@ class AttentionModel:
         return total / np.log(10)
 
 
-def train_model(docs: list[np.ndarray], size: int, end: int, steps: int = STEPS, rate: float = 4e-3) -> AttentionModel:
-    """Fit on texts given as subword ids below ``size``; ``end`` closes a text."""
+def _token_ids(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(x, "<u4").astype(np.int64) for x in batch.column(0).to_pylist()]
+
+
+def _count(texts: DataFrame, end: int, size: int, keys: Callable[[np.ndarray, np.ndarray], list[np.ndarray]]) -> np.ndarray:
+    """How often each number below ``size`` is among the ``keys`` of all subwords and their next ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(size, np.int64)
+        for batch in batches:
+            stream = np.concatenate([[end], *(np.append(d, end) for d in _token_ids(batch))])
+            for own in keys(stream[:-1], stream[1:]):
+                np.add.at(n, own, 1)
+        at = np.flatnonzero(n)
+        yield pa.RecordBatch.from_pydict({"at": at.astype(np.int32), "n": n[at]})
+
+    found = texts.mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(size, np.int64)
+    out[found["at"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def _fit(model: AttentionModel, docs: list[np.ndarray], repeats: int, rate: float, state: dict) -> int:
+    """Move the weights along the gradients of all windows of ``docs``, and return how many there are."""
+    x, y, counts, _ = model.windows(docs)
+    x, y = model.group[x], model.group[y]
+    for _ in range(repeats):
+        order = state["random"].permutation(len(x))
+        for a in range(0, len(x), STEP_WINDOWS):
+            rows = order[a:a + STEP_WINDOWS]
+            state["step"] += 1
+            for k, g in model.gradients(x[rows], y[rows], counts[rows]).items():
+                mean, square = state["mean"][k], state["square"][k]
+                mean += np.float32(0.1) * (g - mean)
+                square += np.float32(0.01) * (g * g - square)
+                move = mean / np.float32(1 - 0.9**state["step"]) / (np.sqrt(square / np.float32(1 - 0.99**state["step"])) + np.float32(1e-8))
+                model.weights[k] -= np.float32(rate * (0.1 if k == "pair" else 1)) * move
+    return len(x)
+
+
+def _train_round(texts: DataFrame, model: AttentionModel, number: int, repeats: int, rate: float) -> None:
+    """Replace the weights by the mean of those that the tasks reach, each on its part of the round's texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(vars(model))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = AttentionModel(**shared.value | {"weights": {k: w.copy() for k, w in shared.value["weights"].items()}})
+        state = {"random": np.random.Generator(np.random.PCG64(number)), "step": 0} | {
+            name: {k: np.zeros_like(w) for k, w in own.weights.items()} for name in ("mean", "square")}
+        seen = 0
+        for batch in batches:
+            docs = _token_ids(batch)[number::ROUNDS]
+            part = np.cumsum([len(d) for d in docs]) // _BATCH_TOKENS
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(docs)]
+            seen += sum(_fit(own, docs[a:b], repeats, rate, state) for a, b in zip(cuts, cuts[1:]) if a < b)
+        if seen:
+            reached = np.concatenate([w.ravel() for w in own.weights.values()]).astype(float)
+            yield pa.RecordBatch.from_pydict({"at": np.arange(len(reached), dtype=np.int32), "value": reached * seen, "n": np.full(len(reached), seen)})
+
+    found = texts.mapInArrow(train, "at int, value double, n long").groupBy("at").agg((F.sum("value") / F.sum("n")).alias("value")).toArrow().sort_by("at")
+    values = found["value"].to_numpy().astype(np.float32)
+    if len(values):
+        ends = np.cumsum([w.size for w in model.weights.values()])
+        for w, part in zip(model.weights.values(), np.split(values, ends[:-1])):
+            w[:] = part.reshape(w.shape)
+
+
+def train_model(texts: DataFrame, size: int, end: int, rate: float = 4e-3) -> AttentionModel:
+    """Fit on all ``texts``, whose only column packs subword ids below ``size``; ``end`` closes a text."""
+    n = _count(texts, end, size, lambda before, after: [after])
+    near = _neighbours(n)
+    traits = _count(texts, end, size * 2 * CLASSES, lambda before, after: [
+        after * 2 * CLASSES + near[before], (before * 2 + 1) * CLASSES + near[after]])
+    group = _classes(n, traits.reshape(size, 2 * CLASSES))
+    share = np.log((n + 0.5) / np.bincount(group, n + 0.5, CLASSES)[group]).astype(np.float32)
+    pairs = _count(texts, end, CLASSES**2, lambda before, after: [group[before] * CLASSES + group[after]]).reshape(CLASSES, CLASSES).astype(float)
+    pairs += 5 * (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
+    unused = np.bincount(group, minlength=CLASSES) == 0  # no probability is left to classes without subwords
     random = np.random.Generator(np.random.PCG64(1))
-    docs = [d.astype(np.int64) for d in docs]
-    closed = [np.append(d, end) for d in docs]
-    group = _classes(closed, size)
-    n = np.bincount(np.concatenate(closed), minlength=size) + 0.5 if docs else np.ones(size)
-    share = np.log(n / np.bincount(group, n, CLASSES)[group]).astype(np.float32)
     small = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
-    weights = {"embed": small(CLASSES, WIDTH), "place": small(WINDOW, WIDTH), "query": small(WIDTH, WIDTH), "key": small(WIDTH, WIDTH),
-               "value": small(WIDTH, WIDTH), "mix": small(WIDTH, WIDTH), "out": small(WIDTH, CLASSES), "pair": np.zeros((CLASSES, CLASSES), np.float32)}
-    unused = np.bincount(group, minlength=CLASSES) == 0
-    weights["pair"][:, unused] = -1e4  # no probability is left to classes without subwords
-    model = AttentionModel(weights, group, share, end)
-    if not docs:
-        return model
-    x, y, _, _ = model.windows(docs)
-    x, y = group[x], group[y]
-    sizes = np.array([len(d) + 1 for d in docs])
-    count = 1 + np.maximum(0, -(-(sizes - WINDOW) // STRIDE))
-    number = np.arange(len(x)) - np.repeat(np.cumsum(count) - count, count)
-    valid = (number * STRIDE)[:, None] + np.arange(WINDOW) < np.repeat(sizes, count)[:, None]
-    pairs = np.bincount((x * CLASSES + y)[valid], minlength=CLASSES**2).reshape(CLASSES, CLASSES).astype(float)
-    pairs += 5 * (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
-    weights["pair"][:] = np.where(unused, -1e4, np.log(pairs / pairs.sum(1, keepdims=True)))
-    mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        rows = random.integers(0, len(x), 64)
-        for k, g in model.gradients(x[rows], y[rows], valid[rows]).items():
-            mean[k] += 0.1 * (g - mean[k])
-            square[k] += 0.01 * (g * g - square[k])
-            move = mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
-            weights[k] -= np.float32(rate * (1 - step / (steps + 1)) * (0.1 if k == "pair" else 1)) * move
+    model = AttentionModel({
+        "embed": small(CLASSES, WIDTH), "place": small(WINDOW, WIDTH), "query": small(WIDTH, WIDTH), "key": small(WIDTH, WIDTH),
+        "value": small(WIDTH, WIDTH), "mix": small(WIDTH, WIDTH), "out": small(WIDTH, CLASSES),
+        "pair": np.where(unused, -1e4, np.log(pairs / pairs.sum(1, keepdims=True))).astype(np.float32)}, group, share, end)
+    repeats = -(-STEPS * STEP_WINDOWS * STRIDE // max(int(n.sum()), STEP_WINDOWS * STRIDE))
+    for number in range(ROUNDS):
+        _train_round(texts, model, number, repeats, rate * (1 - number / ROUNDS) ** 2)
     return model
 
 
@@ -184,27 +248,24 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def score_documents(docs: DataFrame, training: DataFrame, tokenizer_file: str, carry: list[Column], max_rows: int = TRAINING_ROWS) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame, tokenizer_file: str, carry: list[Column]) -> DataFrame:
     """``carry`` columns of every row with the scores of its whole text.
 
     ``n_tokens`` counts its words and its end, ``n_known`` those that ``training``
     has, ``train_tokens`` all of ``training``. ``base_score`` is the log10
     probability by word counts (0.5 added to each, one word kept for the
-    unknown), ``score`` that of the attention model, which is fitted on about
-    ``max_rows`` texts of ``training``. A null text is empty: only its end counts.
+    unknown), ``score`` that of the attention model, which is fitted on all of
+    ``training``. A null text is empty: only its end counts.
     """
     spark = docs.sparkSession
     counts = cut_lineage(count_words(training), "word-counts")
     words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
-    total = training.count()
-    sample = training if total <= max_rows else training.where(
-        F.pmod(F.xxhash64("text", F.lit(23)), F.lit(1_000_000)) < max(1, int(1_000_000 * max_rows / total)))
-    ids = [np.frombuffer(r["ids"], "<u4") for r in encode_documents(sample, tokenizer_file, []).select("ids").orderBy("ids").collect()]
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = f.read()
     known = WordBpe.read(vocabulary)
-    model = train_model(ids, len(known.tokens), known.special["<|endoftext|>"])
+    texts = cut_lineage(encode_documents(training, tokenizer_file, [], decode=False), "lm")
+    model = train_model(texts, len(known.tokens), known.special["<|endoftext|>"])
     shared = spark.sparkContext.broadcast((vocabulary, vars(model), frequent["word"].to_numpy(), frequent["n"].to_numpy()))
     share = tokens + 0.5 * (words + 1)
     loaded: list[WordBpe] = []

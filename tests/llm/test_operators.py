@@ -113,11 +113,26 @@ def test_scores_match_word_counts_and_probabilities_add_up(spark, tokenizer_file
         assert got[i].base_score == pytest.approx(sum(np.log10((counts[w] + 0.5) / (8 + 2.5)) for w in own))
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(w in counts for w in own), 8)
         assert got[i].score < 0
-    model = lm.train_model([np.arange(40) % 7], 20, 19, steps=5)
+    model = lm.train_model(packed(spark, [np.arange(40) % 7]), 20, 19)
     one = np.array([3, 1])
     assert sum(10 ** (model.score([np.append(one, t)])[0] - _end(model, np.append(one, t))) for t in range(20)) == pytest.approx(10 ** (model.score([one])[0] - _end(model, one)), rel=1e-3)
 
 
+def packed(spark, ids):
+    return spark.createDataFrame([(np.asarray(x, "<u4").tobytes(),) for x in ids], "ids binary")
+
+
+def test_attention_model_learns_from_every_text(spark, monkeypatch):
+    monkeypatch.setattr(lm, "STEPS", 5)
+    rows = [[i % 50, 50 + i % 7, 60 + i] for i in range(6000)]
+    model = lm.train_model(packed(spark, rows).repartition(5), 6100, 6099)
+    counts = np.bincount(np.concatenate([*rows, [6099] * 6000]), minlength=6100) + 0.5
+    assert np.exp(model.share) == pytest.approx(counts / np.bincount(model.group, counts)[model.group], rel=1e-4)
+    assert len({model.group[i] for i in range(60, 6060)}) == 1 and model.group[0] != model.group[60]
+    usual, never = model.score([np.array([3, 53, 63]), np.array([53, 3, 63])])
+    assert usual > never + 1
+
+
 def _end(model, ids) -> float:
     """The log10 probability that a text ends after ``ids``."""
     x, y, counts, _ = model.windows([ids])
