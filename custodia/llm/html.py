@@ -20,9 +20,13 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("head script style template noscript title iframe object svg math canvas audio video datalist textarea select".split())
 _APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 _BLOCK = _APART | frozenset("html body div section article aside header footer nav main address form fieldset li dt dd tr td th caption hr figcaption details summary".split())
+_IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes script style template head html".split())
+# No opening tag ends an element outside of these.
+_SCOPES = frozenset("template object applet marquee button svg math select".split())
+_ITEM_SCOPES = _BLOCK - frozenset("address div p".split())
 # An opening tag ends these open elements, as far as the given outer one.
 _ENDS = {
-    "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "li": ({"li"}, _ITEM_SCOPES - {"li"}), "dt": ({"dt", "dd"}, _ITEM_SCOPES - {"dt", "dd"}), "dd": ({"dt", "dd"}, _ITEM_SCOPES - {"dt", "dd"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"td", "th", "tr"}, {"table"}),
     "tbody": ({"td", "th", "tr", "thead", "tbody", "caption"}, {"table"}), "thead": ({"caption"}, {"table"}),
     "tfoot": ({"td", "th", "tr", "thead", "tbody"}, {"table"}), "body": ({"head"}, {"html"}),
@@ -52,22 +56,24 @@ class _Page(HTMLParser):
         self.pre = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.unseen:
-            if tag not in _VOID:
-                self.open.append(tag)
-                self.unseen += 1
-            if tag != "body" or "head" not in self.open:
-                return
-            while self.open and "head" in self.open:  # a head that was never closed
+        if tag not in _IN_HEAD:
+            self._end_head()
+        if tag == "body" and self.unseen:
+            while "head" in self.open:  # with an element in it that was never closed
                 self._close()
         ended, within = _ENDS.get(tag, ({"p"}, {"td", "th", "li", "table"}) if tag in _BLOCK else ((), ()))
         if ended:
             for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k] in within:
+                if self.open[k] in within or self.open[k] in _SCOPES - ended:
                     break
                 if self.open[k] in ended:
                     while len(self.open) > k:
                         self._close()
+        if self.unseen:
+            if tag not in _VOID:
+                self.open.append(tag)
+                self.unseen += 1
+            return
         own = dict(attrs)
         if tag == "br":
             self.texts[-1].append(_LINE)
@@ -99,7 +105,14 @@ class _Page(HTMLParser):
                 self._close()
             self._close()
 
+    def _end_head(self) -> None:
+        """What may not stand in a head ends it."""
+        if self.open and self.open[-1] == "head":
+            self._close()
+
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if self.unseen:
             return
         data = _MARKS.sub("", data)

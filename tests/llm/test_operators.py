@@ -163,6 +163,17 @@ def test_visible_text_lays_out_blocks_lists_and_tables():
     assert [html.visible_text(x) for x in (None, "", "<div>" * 5000 + "x", "a < b")] == ["", "", "x", "a < b"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<ul><li hidden>a<li>b<li>c</ul>", "- b\n- c"), ('<div><p style="display:none">x<p>y</div>z', "y\n\nz"),
+    ("<table><tr hidden><td>a<tr><td>b</table>", "b"), ("<ul><li>a<template><li>x</template>b</ul>", "- ab"),
+    ("<ul><li>a<section hidden><ul><li>x<li>y</ul></section>b</ul>", "- a\nb"), ("<p>a<button hidden><p>x</button>b", "ab"),
+    ("<html><head><title>t</title><meta charset=utf-8><p>a<p>b", "a\n\nb"), ("<head><title>t</title>\n a <b>b</b>", "a b"),
+    ("<head><noscript><img alt=x></noscript><style>x</style></head><body>a", "a"), ("<head><noscript>x<body>a", "a"),
+])
+def test_hidden_elements_and_heads_end_where_browsers_end_them(page, text):
+    assert re.sub("\n +", "\n", html.visible_text(page)) == text
+
+
 @pytest.mark.parametrize("block", [300, 1 << 21])
 def test_similar_documents_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", block)
