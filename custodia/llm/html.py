@@ -2,7 +2,8 @@
 
 A page is read tag by tag into a stack of open elements. Missing end tags are
 implied, hidden elements are skipped, blocks stand on lines of their own, list
-items get their markers and table cells are aligned in columns.
+items get their markers and table cells are aligned in columns. Formulas, the
+text of drawings, the content of text fields and chosen options are text, too.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from custodia.llm.texts import map_columns
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("head script style template noscript title iframe object svg math canvas audio video datalist textarea select".split())
+_UNSEEN = frozenset("head script style template noscript title iframe object canvas audio video datalist".split())
+# What drawings and formulas hold without showing it in its place.
+_UNDRAWN = frozenset("defs desc metadata symbol clippath mask marker pattern annotation annotation-xml".split())
 _APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
-_BLOCK = _APART | frozenset("html body div section article aside header footer nav main address form fieldset li dt dd tr td th caption hr figcaption details summary".split())
+_BLOCK = _APART | frozenset("html body div section article aside header footer nav main address form fieldset li dt dd tr td th caption hr figcaption details summary text".split())
 _IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes script style template head html".split())
 # No opening tag ends an element outside of these.
 _SCOPES = frozenset("template object applet marquee button svg math select".split())
@@ -30,8 +33,10 @@ _ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"td", "th", "tr"}, {"table"}),
     "tbody": ({"td", "th", "tr", "thead", "tbody", "caption"}, {"table"}), "thead": ({"caption"}, {"table"}),
     "tfoot": ({"td", "th", "tr", "thead", "tbody"}, {"table"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
+    "select": ({"select"}, set()), "input": ({"select"}, set()), "textarea": ({"select"}, set()),
 }
-_OWN_TEXT = frozenset(("li", "td", "th", "tr", "table"))
+_OWN_TEXT = frozenset(("li", "td", "th", "tr", "table", "textarea", "select", "option"))
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 # Marks inside collected text: a line break, a blank line and a blank that stays.
@@ -52,10 +57,14 @@ class _Page(HTMLParser):
         self.open: list[str] = []
         self.texts: list[list] = [[]]  # of the page and of each open element in _OWN_TEXT
         self.counts: list[int | None] = []  # next number of each open list
+        self.chosen: list[list] = []  # of each open select: whether it lists all options, which one is chosen, their texts
         self.unseen = 0  # open elements from the outermost hidden one on
         self.pre = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open and self.open[-1] == "textarea":  # markup in a text field is text
+            self.handle_data(self.get_starttag_text() or "")
+            return
         if tag not in _IN_HEAD:
             self._end_head()
         if tag == "body" and self.unseen:
@@ -84,21 +93,37 @@ class _Page(HTMLParser):
                 self.texts[-1].append(f" {_MARKS.sub('', own['alt'])} ")
             return
         self.open.append(tag)
-        if tag in _UNSEEN or "hidden" in own or _HIDDEN_STYLE.search(own.get("style") or ""):
+        hidden = "hidden" in own or _HIDDEN_STYLE.search(own.get("style") or "")
+        if tag == "option" and self.chosen and not self.chosen[-1][0]:
+            hidden = False  # a closed list shows its chosen option in any case
+        if hidden or tag in _UNSEEN or (tag in _UNDRAWN and ("svg" in self.open or "math" in self.open)):
             self.unseen = 1
             return
         if tag in _OWN_TEXT:
             self.texts.append([])
-        self.pre += tag == "pre"
+        self.pre += tag in ("pre", "textarea")
+        if tag == "select":
+            self.chosen.append(["multiple" in own or (own.get("size") or "1").strip() not in ("0", "1"), None, []])
+        elif tag == "option" and self.chosen:
+            of = self.chosen[-1]
+            if "selected" in own or (of[1] is None and "disabled" not in own):
+                of[1] = len(of[2])
+            of[2].append("")
         if tag in ("ul", "ol"):
             start = own.get("start") or "1"
             self.counts.append((int(start) if start.isascii() and start.isdigit() and len(start) < 10 else 1) if tag == "ol" else None)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        foreign = next((x for x in reversed([*self.open, tag]) if x in ("svg", "math", "foreignobject")), "foreignobject") != "foreignobject"
+        field = self.open[-1:] == ["textarea"]
         self.handle_starttag(tag, attrs)
+        if foreign and not field and tag not in _VOID:  # elsewhere the slash means nothing
+            self._close()
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "p" and "p" not in self.open:
+        if self.open and self.open[-1] == "textarea" != tag:
+            self.handle_data(f"</{tag}>")
+        elif tag == "p" and "p" not in self.open:
             self.texts[-1].append(_GAP)
         elif tag in self.open:
             while self.open[-1] != tag:
@@ -125,7 +150,7 @@ class _Page(HTMLParser):
         if self.unseen:
             self.unseen -= 1
             return
-        self.pre -= tag == "pre"
+        self.pre -= tag in ("pre", "textarea")
         if tag in ("ul", "ol"):
             self.counts.pop()
         if tag in _OWN_TEXT:
@@ -143,6 +168,23 @@ class _Page(HTMLParser):
         lines = [x for x in _settle(self._plain(own)).split("\n") if x]
         return [marker.replace(" ", _KEEP) + f"{_LINE}{indent}".join(x.replace(" ", _KEEP) for x in lines)] if lines else []
 
+    def _textarea(self, own: list) -> list[str]:
+        return [" ", "".join(own).removeprefix(_LINE), " "]
+
+    def _option(self, own: list) -> list[str]:
+        text = " ".join(_settle(self._plain(own)).replace(_KEEP, " ").split())
+        if not self.chosen:
+            return [text]
+        self.chosen[-1][2][-1] = text
+        return []
+
+    def _select(self, own: list) -> list[str]:
+        """All options of an open list on lines of their own, the chosen one of a closed list."""
+        every, chosen, options = self.chosen.pop()
+        if every:
+            return [_LINE, _LINE.join(options), _LINE]
+        return [] if chosen is None else [f" {options[chosen]} "]
+
     def _td(self, own: list) -> list:
         return [(" ".join(_settle(self._plain(own)).replace(_KEEP, " ").split()),)]
 

@@ -174,6 +174,18 @@ def test_hidden_elements_and_heads_end_where_browsers_end_them(page, text):
     assert re.sub("\n +", "\n", html.visible_text(page)) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math>.", "so x=2."),
+    ("<p>a<svg><defs><text>no</text></defs><title>no</title><metadata/><path/><text>b</text><text>c</text></svg>d", "a\nb\nc\nd"),
+    ("a<textarea>\nb <i>c</i>\nd &amp; e</textarea>f", "a b <i>c</i>\nd & e f"), ("<textarea hidden>a<p></textarea>b", "b"),
+    ("a<select><option disabled>b<option>c<option>d</select>e", "a c e"), ("<select><option>b<option selected hidden>c</select>", "c"),
+    ("<select multiple><option>b<option hidden>x<option>c</select>", "b\nc"), ("a<select></select><option>b", "ab"),
+    ("<select><optgroup label=x><option>b</optgroup><option selected>c", "c"),
+])
+def test_formulas_drawings_and_fields_show_their_text(page, text):
+    assert html.visible_text(page) == text
+
+
 @pytest.mark.parametrize("block", [300, 1 << 21])
 def test_similar_documents_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", block)
