@@ -135,9 +135,8 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def _links(ids: list[int], sides: list[bool], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets; with two sides only sets of different sides are compared."""
-    across = len(set(sides)) > 1
+def _links(ids: list[int], sides: list[bool], sets: list[np.ndarray], percent: int, across: bool) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect all similar sets, and to how many each set is similar; ``across`` compares only sets of different sides."""
     sizes, side = np.array([len(s) for s in sets]), np.array(sides)
     owner = np.repeat(np.arange(len(sets)), sizes)
     every = np.concatenate(sets)
@@ -153,7 +152,7 @@ def _links(ids: list[int], sides: list[bool], sets: list[np.ndarray], percent: i
             x = parent[x]
         return x
 
-    out = []
+    out, similar = [], np.zeros(len(sets), np.int64)
     for i, own in enumerate(sets):
         at = np.searchsorted(known, own)
         at = at[times[at] > 1]
@@ -164,23 +163,32 @@ def _links(ids: list[int], sides: list[bool], sets: list[np.ndarray], percent: i
         near = 100 * common >= percent * (sizes[i] + sizes[:i] - common)
         if across:
             near &= side[:i] != side[i]
+        similar[:i] += near
+        similar[i] += np.count_nonzero(near)
         for j in np.flatnonzero(near).tolist():
             a, b = root(i), root(j)
             if a != b:
                 parent[a] = b
                 out.append((ids[i], ids[j]))
-    return out
+    return out, similar
 
 
 def _compare(percent: int):
-    """For ``mapInArrow`` over rows sorted by ``task``: the links within each task."""
+    """For ``mapInArrow`` over rows sorted by ``task``: links ``a``, ``b`` within each task, and for each ``a`` its number ``n`` of similar sets."""
 
     def run(batches):
-        task, ids, sides, sets = None, [], [], []
+        task, ids, sides, sets, seen = None, [], [], [], set()
 
         def links() -> pa.RecordBatch:
-            found = _links(ids, sides, sets, percent) if len(ids) > 1 else []
-            return pa.RecordBatch.from_pydict({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+            found, similar = [], np.zeros(0, np.int64)
+            if len(ids) > 1:
+                _, one, other = task.rsplit("/", 2)
+                found, similar = _links(ids, sides, sets, percent, one != other)
+            counted = np.flatnonzero(similar).tolist()
+            return pa.RecordBatch.from_pydict({
+                "a": pa.array([x[0] for x in found] + [ids[i] for i in counted], pa.int64()),
+                "b": pa.array([x[1] for x in found] + [None] * len(counted), pa.int64()),
+                "n": pa.array([None] * len(found) + similar[counted].tolist(), pa.int64())})
 
         for batch in batches:
             shingles = batch.column("shingles")
@@ -188,19 +196,26 @@ def _compare(percent: int):
                 if t != task:
                     if len(ids) > 1:
                         yield links()
-                    task, ids, sides, sets = t, [], [], []
+                    task, ids, sides, sets, seen = t, [], [], [], set()
+                own = shingles[i].values.to_numpy().view(np.uint64).copy()
+                row = x, hash(own.tobytes())
+                if row in seen:  # a repeated row is no other text
+                    continue
+                seen.add(row)
                 ids.append(x)
                 sides.append(s)
-                sets.append(shingles[i].values.to_numpy().view(np.uint64).copy())
+                sets.append(own)
         yield links()
 
     return run
 
 
 def link_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_hash`` (``xxhash64``), ``n_shingles`` and ``component_id``.
+    """One row per document: ``doc_id``, ``text_hash`` (``xxhash64``), ``n_shingles``, ``component_id`` and ``n_links``.
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to. Words are
+    ``component_id`` is the smallest ``doc_id`` that links lead to, ``n_links``
+    the number of different texts that are similar to the document's; those of
+    texts with one ``doc_id`` are added up. Words are
     compared with A-Z in lower case; texts with equal words are one class and
     compared once. A text without words is linked with nothing; a shorter one
     than a shingle is one shingle. A row without ``doc_id`` gets the component
@@ -251,11 +266,13 @@ def link_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
              .select("id", "part", "shingles", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select(F.concat_ws("/", "part", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
                      "id", (F.col("own") > F.col("other")).alias("side"), "shingles"))
-    links = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_compare(overlap.percent), "a long, b long")
-    found = connected_components(links).select(F.col("node").alias("id"), "component")
-    of_class = classes.join(found, "id", "left").select("text_key", F.coalesce("component", "id").alias("component_id"))
+    links = cut_lineage(tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_compare(overlap.percent), "a long, b long, n long"), "jaccard")
+    found = connected_components(links.where("b IS NOT NULL").select("a", "b")).select(F.col("node").alias("id"), "component")
+    similar = links.where("n IS NOT NULL").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
+    of_class = classes.join(found.join(similar, "id"), "id", "left").select("text_key", F.coalesce("component", "id").alias("component_id"), "n_links")
     return (rows.drop("first", "counted").join(of_class, "text_key", "left")
-            .select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+            .select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def without_near_copies(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:

@@ -61,8 +61,8 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Components of documents whose 4-word shingles overlap by 85 percent or more."""
-    return jaccard.link_documents(read_table(spark, folder, "documents"), jaccard.Overlap(4, 85)).select("doc_id", "n_shingles", "component_id")
+    """Components of documents whose 4-word shingles overlap by 85 percent or more, and how many texts each is similar to."""
+    return jaccard.link_documents(read_table(spark, folder, "documents"), jaccard.Overlap(4, 85)).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

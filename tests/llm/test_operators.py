@@ -198,7 +198,7 @@ def test_similar_documents_match_brute_force(spark, monkeypatch, block):
                 own[r.randrange(len(own))] = f"n{r.random()}"
             rows.append((r.randrange(10**6), " ".join(own)))
     rows += [(10**7 + i, t) for i, t in enumerate(ODD + ["A", "a  b c", "a b C"])]
-    docs = table(spark, rows + [(None, rows[0][1])])
+    docs = table(spark, rows + [(None, rows[0][1]), rows[0]])
     sets = {}
     for i, t in rows:
         own = (t or "").lower().split()
@@ -214,7 +214,11 @@ def test_similar_documents_match_brute_force(spark, monkeypatch, block):
             break
     got = jaccard.link_documents(docs, jaccard.Overlap(4, 85)).collect()
     assert {x.doc_id: (x.n_shingles, x.component_id) for x in got if x.doc_id is not None} == {i: (len(sets[i]), group[i]) for i in sets}
-    assert len(got) == len(rows) + 1
+    assert len(got) == len(rows) + 2
+    texts_of = {i: tuple((t or "").lower().split()) for i, t in rows}
+    similar = {i: {texts_of[j] for j in sets if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])} - {texts_of[i]} for i in sets}
+    assert {x.doc_id: x.n_links for x in got if x.doc_id is not None} == {i: len(x) for i, x in similar.items()}
+    assert max(map(len, similar.values())) > 2
 
 
 def test_toxic_words_are_learned(spark):
