@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm import bpe, decontaminate, html, jaccard, language, lm, quality, sharding, toxicity, urls
+from custodia.llm import bpe, chat, decontaminate, html, jaccard, language, lm, quality, repair, sharding, toxicity, urls
 from custodia.sources.tables import read_table
 
 
@@ -79,3 +79,22 @@ def document_scores(spark: SparkSession, folder: str, tokenizer_file: str | None
     """Log10 probabilities of every document, learned from four fifths of them."""
     docs = read_table(spark, folder, "documents")
     return lm.score_documents(docs, docs.where(~_held_out(5, 1)), tokenizer_file or _tokenizer_file(), [F.col("doc_id"), _held_out(5, 1)])
+
+
+def conversation_texts(turns: DataFrame) -> DataFrame:
+    """Checksums of every conversation's turns and of what a model learns from, read back from the training text."""
+    made = chat.format_conversations(turns).select(
+        "conv_id", F.array_join(F.transform("segments", lambda s: s["text"]), "").alias("formatted"),
+        F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: chat.unescape(s["text"])), "").alias("learned"))
+    read = made.withColumn("turns", chat.read_turns(F.col("formatted")))
+    each = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(each, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """What was wrong with every conversation, the cheapest edits and a checksum of the repaired turns."""
+    each = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repair.repair_conversations(turns).withColumn("repaired_sha256", F.sha2(F.array_join(each, "\n"), 256)).drop("turns")
