@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm import bpe, chat, decontaminate, html, jaccard, language, lm, quality, repair, sharding, toxicity, urls
+from custodia.llm import bpe, chat, decontaminate, html, jaccard, language, lm, phrases, quality, repair, sharding, toxicity, urls
 from custodia.sources.tables import read_table
 
 
@@ -98,3 +98,8 @@ def repaired_conversations(turns: DataFrame) -> DataFrame:
     """What was wrong with every conversation, the cheapest edits and a checksum of the repaired turns."""
     each = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
     return repair.repair_conversations(turns).withColumn("repaired_sha256", F.sha2(F.array_join(each, "\n"), 256)).drop("turns")
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))

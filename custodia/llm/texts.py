@@ -62,14 +62,15 @@ class Words:
     A word is a run of bytes that are not separators: white space by default,
     every ASCII character but letters and digits with ``letters_only``. A-Z
     count as a-z with ``fold``. ``stem`` keeps only that many first bytes.
+    ``starts`` tells where each word begins in ``raw``, the bytes of all texts.
     """
 
-    def __init__(self, column: pa.Array, fold: bool = True, letters_only: bool = False, stem: int | None = None):
+    def __init__(self, column: pa.Array, fold: bool = True, letters_only: bool = False, stem: int | None = None, separators: bytes = _SPACES):
         keep = np.ones(256, bool)
         if letters_only:
             keep[:128] = [chr(c).isalnum() for c in range(128)]
         else:
-            keep[list(_SPACES)] = False
+            keep[list(separators)] = False
         value = _BYTE.copy()
         if fold:
             value[65:91] = value[97:123]
@@ -96,8 +97,8 @@ class Words:
                 starts.append(at + a)
             a = b
         self.hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-        where = np.concatenate(starts) if starts else np.zeros(0, np.int64)
-        self.bounds = np.searchsorted(where, self.offsets)
+        self.starts = np.concatenate(starts) if starts else np.zeros(0, np.int64)
+        self.bounds = np.searchsorted(self.starts, self.offsets)
 
     @staticmethod
     def _cut(raw, begin, keep, a: int) -> int:

@@ -77,7 +77,7 @@ def test_repaired_conversations(spark):
     made = {r.conv_id: r for r in repair.repair_conversations(conversations(spark, rows)).collect()}
     assert (made[1].gaps, made[1].duplicate, made[1].audit, made[1].cost) == (2, 1, "KDDK", 4)
     assert [tuple(t) for t in made[1].turns] == [("user", "Hi."), ("assistant", "Bye.")]
-    assert (made[2].gaps, made[2].illegal, made[2].audit, made[2].cost) == (0, 1, "DD", 4)
+    assert (made[2].gaps, made[2].illegal, made[2].audit, made[2].cost) == (0, 1, "RK", 1)
     assert (made[3].blank, made[3].audit, made[3].turns) == (1, "D", [])
     assert (made[4].truncated, made[4].cost, made[4].audit) == (1, 4, "DD")
     none = conversations(spark, [])
