@@ -93,5 +93,5 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item; columns, nulls and repeated rows stay as they are."""
-    found = find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(_small(found), docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    found = _small(find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("found_in"), "text_hash").distinct())
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_in"]) & (F.xxhash64(docs["text"]) == found["text_hash"]), "left_anti")

@@ -282,8 +282,7 @@ def without_near_copies(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFr
     without words all stay.
     """
     links = cut_lineage(link_documents(docs, overlap), "jaccard")
-    gone = links.where("n_shingles > 0 AND component_id IS NOT NULL AND NOT doc_id <=> component_id").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    gone = _small(links.where("n_shingles > 0 AND component_id IS NOT NULL AND NOT doc_id <=> component_id").select(F.col("doc_id").alias("gone_id"), "text_hash").distinct())
     repeated = links.where("n_shingles > 0").groupBy("doc_id").count().where("count > 1").limit(1).count()
-    kept = docs.join(_small(gone), docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    kept = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["text_hash"]), "left_anti")
     return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 PIECE_BYTES = 1 << 18
 _SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -133,9 +134,9 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     return mix(h)
 
 
-def schema_of(rows: DataFrame, made: str) -> str:
+def schema_of(rows: DataFrame, made: str) -> StructType:
     """The schema of ``rows`` with its last column, the text that a task reads, replaced by the ``made`` columns."""
-    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]), made])
+    return StructType([*rows.schema.fields[:-1], *StructType.fromDDL(made).fields])
 
 
 def map_columns(inputs: list[str], compute: Callable[..., dict[str, object]], rows: int | None = None):

@@ -71,11 +71,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     picked = F.broadcast(known.withColumnRenamed("toxic", "label"))  # about max_rows pairs of numbers
     sample = docs.select("doc_id", F.col("text").alias("_text")).join(picked, "doc_id").select("doc_id", "label", "_text")
     found = sample.mapInArrow(map_columns(["_text"], lambda text: {"at": pa.array([x.astype(np.int32) for x in _features(text)], pa.list_(pa.int32()))}),
-                              "doc_id long, label int, at array<int>").toArrow().to_pandas()
-    found = found.sort_values("doc_id", kind="stable")
+                              "doc_id long, label int, at array<int>").toArrow()
     if not len(found):
         return np.zeros(1 << FEATURE_BITS, np.float32), -3.0
-    return _fit([np.asarray(x, np.int64) for x in found["at"]], found["label"].to_numpy(float), alpha, beta, l1, l2, epochs)
+    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
+    rows = []
+    for part in found["at"].chunks:  # slices of the received data, no copies
+        values, ends = part.values.to_numpy(), part.offsets.to_numpy().tolist()
+        rows += [values[a:b] for a, b in zip(ends, ends[1:])]
+    return _fit([rows[i] for i in order], found["label"].to_numpy()[order].astype(float), alpha, beta, l1, l2, epochs)
 
 
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], carry: list[Column]) -> DataFrame:
