@@ -18,7 +18,7 @@ from custodia.storage import cut_lineage
 
 def _nested(docs: DataFrame) -> DataFrame:
     """Each row as one ``document`` beside its ``text``, so that no column of it can clash with a stage's own."""
-    return docs.select(F.struct(*docs.columns).alias("document"), "text")
+    return docs.select(F.struct("*").alias("document"), "text")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
