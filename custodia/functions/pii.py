@@ -13,8 +13,8 @@ Semantics:
   ``end`` exclusive.
 
 How it works: the regular expression is ``(?:rule 1)|…|(?:rule n)|(filler)``
-where the filler swallows one run of letters and digits, or one other
-character, plus the blanks after it. No span can start inside a run of
+where the filler swallows one run of letters and digits (with the parts joined
+to it by ``. _ % + -``), or one other character, plus the blank after it. No span can start inside a run of
 letters and digits (it would touch a letter or digit on its left) nor on a
 blank (no rule starts with one), so the filler never hides a span. Matching
 the whole text therefore cuts it into consecutive tokens; a token whose
@@ -40,10 +40,12 @@ STREET_KINDS = ("rue", "avenue", "boulevard", "impasse", "allée", "chemin", "pl
 # The phrase after which a caller gives their name.
 NAME_PHRASE = "je m'appelle "
 
+EMAIL = "EMAIL"
+
 # Detection rules in priority order: (category, pattern). Patterns are Java
 # regular expressions, case-sensitive unless they say otherwise.
 RULES = (
-    ("EMAIL", r"[\p{L}0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    (EMAIL, r"[\p{L}0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
     ("IBAN", r"FR[0-9]{2}(?: ?[0-9]{4}){5} ?[0-9]{3}"),
     ("PAYMENT_CARD", r"[0-9]{4}(?: [0-9]{4}){3}|[0-9]{16}"),
     ("NATIONAL_ID", r"[12](?: [0-9]{2}){3} [0-9]{3} [0-9]{3} [0-9]{2}|[12][0-9]{14}|[0-9]{3}-[0-9]{2}-[0-9]{4}"),
@@ -61,10 +63,18 @@ RULES = (
 
 CATEGORIES = tuple(c for c, _ in RULES)
 
+# Where no e-mail address starts at the beginning of a run of the characters that
+# may stand before an '@', none starts later in it either. Such a run is taken at
+# once, up to where another rule applies; trying each of its parts would take time
+# with the square of its length.
+_OTHER_RULES = "|".join(f"{_BEFORE}(?:{p}){_AFTER}" for c, p in RULES if c != EMAIL)
+_RUN = (_BEFORE + r"(?:[\p{L}0-9]++|[._%+-])(?:(?!" + _OTHER_RULES + r")(?:[._%+-]|" + _BEFORE + r"[\p{L}0-9]++))*+"
+        r"(?:(?<=[\p{L}\p{Nd}])[\p{L}\p{Nd}]++)?+\s?")
+
 # The name rule's match is captured as group 1 (its category depends on the
 # text before it), the filler as group 2; rule patterns capture nothing.
 # It takes one blank at a time, so a name after several blanks is still seen.
-_FILLER = r"[\p{L}\p{Nd}]+\s?|(?s:.)\s?"
+_FILLER = _RUN + r"|[\p{L}\p{Nd}]+\s?|(?s:.)\s?"
 DETECTOR = "|".join(
     (f"({_BEFORE}(?:{p}){_AFTER})" if c == "NAME" else f"(?:{_BEFORE}(?:{p}){_AFTER})") for c, p in RULES
 ) + f"|({_FILLER})"

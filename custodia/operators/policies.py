@@ -263,7 +263,8 @@ def visibility_by_role(df: DataFrame, policy: ValueFilter, contexts: Sequence[Ro
         role = F.when(F.col(idx) == i, F.lit(ctx.role)) if role is None else role.when(F.col(idx) == i, F.lit(ctx.role))
     visible = F.coalesce(vis.otherwise(F.lit(False)), F.lit(False))
     rep = rep.select(role.alias("role"), visible.alias("visible"), v, "n")
-    return rep.groupBy("role").agg(
+    every = df.sparkSession.createDataFrame([(c.role,) for c in contexts], "role string")
+    return every.join(rep, "role", "left").groupBy("role").agg(
         F.coalesce(F.sum(F.when(F.col("visible"), F.col("n"))), F.lit(0)).cast("bigint").alias("visible_rows"),
         F.count_distinct(F.when(F.col("visible"), F.col(v))).alias("distinct_values"),
         F.array_join(F.array_sort(F.collect_set(F.when(F.col("visible"), F.col(v)))), ", ").alias("value_list"),

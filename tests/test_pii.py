@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pyarrow.parquet as pq
 import pytest
 import regex
@@ -106,3 +108,25 @@ def test_sentiment_lexicon(spark):
     assert got[1][1] == 3 and got[1][0] == pytest.approx((0.6 + 0.6 - 0.5) / 3)
     assert got[2] == (0.0, 0)
     assert got[3][0] is None
+
+
+# Made-up runs of the characters that e-mail addresses may hold, with other personal data inside them.
+RUNS = [
+    "a-b-c-12AB34567-d", "x-foo@bar.fr", "42 ans-foo@bar.fr", "a-٣-foo@bar.fr", "٣foo@bar.fr", "--+33 6 12 34 56 78", "a.b.c.", "..a@b", "a@b.c-é@d.fr",
+    "femme-homme-x", "rouge-femme.a@b.fr", "1.2.3.4-5", "-----", "a_1234567890123%b", "a-b é-1 ans", "12 rue X.foo@bar.fr", "je m'appelle -a.", "a-b٣c-d@e.fr g",
+]
+
+
+def test_runs_with_other_data_match_brute_force(spark):
+    got = _spans(spark, RUNS)
+    for i, t in enumerate(RUNS):
+        assert got[i][0] == brute_spans(t), t
+
+
+@pytest.mark.parametrize("part", ["a-", "-", "ab_", "é+"])
+def test_long_tokens_take_linear_time(spark, part):
+    text = "Mail a@b.fr " + part * (1_000_000 // len(part)) + " et 42 ans"
+    df = spark.createDataFrame([(text,)], "t string")
+    started = time.monotonic()
+    assert df.select(pii.redact(F.col("t"))).first()[0] == text.replace("a@b.fr", "[EMAIL]").replace("42 ans", "[AGE]")
+    assert time.monotonic() - started < 20
