@@ -84,6 +84,28 @@ class ValueFilter:
         return F.coalesce(F.col(self.column).isin(*vals), F.lit(False))
 
 
+@dataclass(frozen=True)
+class EntitlementFilter:
+    """Row-access policy read from a table of (``role``, ``value``): a primary role sees the rows whose value it lists.
+
+    Repeated entries change nothing, and the table may be of any size: rows are
+    kept by a semi-join. The bypass role sees every row when it is active.
+    """
+
+    column: str
+    entitlements: DataFrame
+    bypass_role: str = ADMIN
+
+    def keep(self, rows: DataFrame, contexts: Sequence[RoleContext], index: str) -> DataFrame:
+        """The visible ones of ``rows``, which are repeated per role and numbered by ``index``."""
+        everything = [i for i, ctx in enumerate(contexts) if ctx.has(self.bypass_role)]
+        numbers = F.create_map(*[F.lit(x) for i, ctx in enumerate(contexts) for x in (ctx.role, i)])
+        listed = self.entitlements.select(numbers[F.col("role")].alias("entitled"), F.col("value").alias("entitled_value"))
+        asked = rows.where(~F.col(index).isin(*everything))
+        kept = asked.join(listed, (asked[index] == listed["entitled"]) & (asked[self.column] == listed["entitled_value"]), "left_semi")
+        return rows.where(F.col(index).isin(*everything)).unionByName(kept)
+
+
 def filter_rows(df: DataFrame, policy: ValueFilter, ctx: RoleContext) -> DataFrame:
     return df.where(policy.predicate(ctx))
 
@@ -198,7 +220,7 @@ def restrict_projection(df: DataFrame, constraints: Sequence[ProjectionConstrain
 
 def governed_read(df: DataFrame, contexts: Sequence[RoleContext],
                   columns: Sequence[str], masks_by_column: Mapping[str, MaskFn],
-                  row_filter: ValueFilter | None = None,
+                  row_filter: ValueFilter | EntitlementFilter | None = None,
                   constraints: Sequence[ProjectionConstraint] = (),
                   role_column: str = "role") -> DataFrame:
     """One scan that answers a governed ``SELECT columns`` for several roles.
@@ -213,7 +235,7 @@ def governed_read(df: DataFrame, contexts: Sequence[RoleContext],
         raise ValueError("no roles")
 
     src = df
-    if row_filter is not None:
+    if isinstance(row_filter, ValueFilter):
         per_role = [row_filter.visible_values(c) for c in contexts]
         if all(v is not None for v in per_role):
             union_vals = sorted({v for vals in per_role for v in vals})
@@ -229,7 +251,9 @@ def governed_read(df: DataFrame, contexts: Sequence[RoleContext],
             expr = F.when(F.col(idx) == i, branch) if expr is None else expr.when(F.col(idx) == i, branch)
         return expr
 
-    if row_filter is not None:
+    if isinstance(row_filter, EntitlementFilter):
+        rep = row_filter.keep(rep, contexts, idx)
+    elif row_filter is not None:
         rep = rep.where(F.coalesce(by_role(row_filter.predicate), F.lit(False)))
     out = [by_role(lambda ctx: F.lit(ctx.role)).alias(role_column)]
     dtypes = dict(src.dtypes)
@@ -242,6 +266,28 @@ def governed_read(df: DataFrame, contexts: Sequence[RoleContext],
     return rep.select(*out)
 
 
+def exposure_by_role(df: DataFrame, contexts: Sequence[RoleContext], masks_by_column: Mapping[str, MaskFn],
+                     row_filter: ValueFilter | EntitlementFilter | None = None) -> DataFrame:
+    """What each masked column still reveals to each role.
+
+    Per ``role`` and ``column_name``: ``visible_rows``, ``filled`` (non-null
+    masked values), ``distinct_values`` among them and ``unchanged`` (non-null
+    originals that the role reads as they are). Values are counted by a digest,
+    first within each task. Roles that see no row are missing.
+    """
+    columns = list(masks_by_column)
+    tested = [row_filter.column] if row_filter is not None and row_filter.column not in columns else []
+    source = df.select(*tested, *columns, *(F.col(c).alias(f"original {c}") for c in columns))
+    rows = governed_read(source, contexts, [*columns, *(f"original {c}" for c in columns)], masks_by_column, row_filter)
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.unhex(F.md5(F.col(c).cast("string"))).alias("value"),
+                               F.coalesce(F.col(c) == F.col(f"original {c}"), F.lit(False)).cast("bigint").alias("same")) for c in columns))
+    values = rows.select("role", F.inline(cells)).groupBy("role", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("same").alias("same"))
+    return values.groupBy("role", "column_name").agg(
+        F.sum("n").alias("visible_rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("filled"),
+        F.count("value").alias("distinct_values"), F.sum("same").alias("unchanged"))
+
+
 def visibility_by_role(df: DataFrame, policy: ValueFilter, contexts: Sequence[RoleContext],
                        table_name: str) -> DataFrame:
     """Per role: rows visible, distinct non-null visible values and their sorted list.

@@ -33,7 +33,9 @@ class Estate:
     each is stored once and read back, so consumers do not rescan the tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, profile: cl.Profile = cl.FRENCH_PROFILE):
+    def __init__(self, spark: SparkSession, folder: str, profile: cl.Profile = cl.FRENCH_PROFILE,
+                 tag_updates=sc.MANUAL_TAG_UPDATES):
+        self.tag_updates = tag_updates
         self.spark = spark
         self.folder = folder
         self.profile = profile
@@ -59,7 +61,7 @@ class Estate:
 
     @cached_property
     def checked_updates(self):
-        updates = tg.manual_updates_frame(self.spark, sc.MANUAL_TAG_UPDATES)
+        updates = tg.manual_updates_frame(self.spark, self.tag_updates)
         return tg.check_updates(updates, tg.allowed_frame(self.spark))
 
     @cached_property

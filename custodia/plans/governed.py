@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia import storage
+from custodia.functions import pii
 from custodia.operators import policies as pol
 from custodia.plans import scenario as sc
+from custodia.plans.classification import Estate
 from custodia.plans.entitlements import Entitlements
 from custodia.sources.tables import read_table
 
@@ -56,13 +58,19 @@ def personnel_rows_by_role(spark: SparkSession, folder: str) -> DataFrame:
                              row_filter=sc.DEPARTMENT_POLICY)
 
 
-def governed_companies_by_sector(spark: SparkSession, folder: str) -> DataFrame:
-    """Companies visible per role through sector entitlements of its primary role."""
+def sector_entitlements(spark: SparkSession) -> DataFrame:
+    """The sectors of the company table that each primary role may see, one row each."""
+    return spark.createDataFrame([(r, s) for r, sectors in sc.SECTORS_BY_ROLE.items() for s in sectors], "role string, value string")
+
+
+def governed_companies_by_sector(spark: SparkSession, folder: str, entitlements: DataFrame | None = None) -> DataFrame:
+    """Companies visible per role through a table of sector entitlements of its primary role."""
+    policy = pol.EntitlementFilter("secteur_activite", entitlements or sector_entitlements(spark))
     ent = Entitlements(spark, folder)
     companies = read_table(spark, folder, "entreprises")
     rows = pol.governed_read(companies, ent.contexts(sc.ALL_ROLES),
                              ["entreprise_id", "raison_sociale", "secteur_activite"], {},
-                             row_filter=sc.SECTOR_POLICY)
+                             row_filter=policy)
     # Per-role totals come from a partial aggregation (one row per role) that
     # is broadcast back to the rows; a window by role would put every row of
     # a role into one task.
@@ -102,3 +110,56 @@ def projection_check(spark: SparkSession, folder: str) -> DataFrame:
                     ok = False
                 rows.append((ctx.role, table, c, ok))
     return spark.createDataFrame(rows, "role string, table_name string, column_name string, allowed boolean")
+
+
+def _policy_mask(policy: str, category: str | None, data_type: str) -> pol.MaskFn:
+    """What a masking policy does to a column of that semantic category and type."""
+    return {
+        "MASK_PII_STRING": lambda: pol.mask_pii_string(category),
+        "MASK_PII_DATE": lambda: pol.mask_pii_date,
+        "MASK_PII_NUMBER": lambda: pol.mask_pii_number(data_type),
+        "MASK_TRANSCRIPTION": lambda: pol.mask_free_text(pii.redact, clear_roles=(pol.ADMIN, pol.ENGINEER), redacted_first=(pol.ANALYST,)),
+    }[policy]()
+
+
+def governed_estate_extract(spark: SparkSession, folder: str, tag_updates=sc.MANUAL_TAG_UPDATES,
+                            entitlements: DataFrame | None = None, run: str | None = None) -> DataFrame:
+    """Write each role's copy of every business table, and report what its masked columns still reveal.
+
+    Masks follow from the column tags, so a column that gets a tag is masked
+    without a change here. A role's copy leaves out the columns that a projection
+    constraint refuses it; tagged columns without a mask for their type are left
+    out of all copies. Roles with the same columns are written in one scan, to
+    ``<run>/<table>/<roles>/role=<role>``.
+    """
+    est = Estate(spark, folder, tag_updates=tag_updates)
+    contexts = Entitlements(spark, folder).contexts(sc.CORE_ROLES)
+    run = run or storage.new_run_dir(spark, "governed_estate_extract")
+    sectors = storage.write_table(entitlements or sector_entitlements(spark), f"{run}/sector_entitlements")
+    row_filters = {"personnel": sc.DEPARTMENT_POLICY, "entreprises": pol.EntitlementFilter("secteur_activite", sectors)}
+    category = est.current_tags.where("tag = 'SEMANTIC_CATEGORY'").select("table_name", "column_name", F.col("value").alias("category"))
+    # One row per governed column of the estate.
+    resolved = est.resolved.join(category, ["table_name", "column_name"], "left").select("table_name", "column_name", "policy", "category").collect()
+    report, reported = None, []
+    for table, df in est.tables.items():
+        types = dict(df.dtypes)
+        own = [r for r in resolved if r["table_name"] == table]
+        masks = {r["column_name"]: _policy_mask(r["policy"], r["category"], types[r["column_name"]]) for r in own if r["policy"]}
+        unmasked = {r["column_name"] for r in own if not r["policy"]}
+        groups: dict[tuple, list] = {}
+        for ctx in contexts:
+            refused = pol.refused_columns(df.columns, sc.PROJECTION_CONSTRAINTS.get(table, ()), ctx)
+            groups.setdefault(tuple(c for c in df.columns if c not in unmasked and c not in refused), []).append(ctx)
+        for columns, roles in groups.items():
+            shown = {c: m for c, m in masks.items() if c in columns}
+            copy = pol.governed_read(df, roles, list(columns), shown, row_filters.get(table))
+            copy.write.partitionBy("role").parquet(f"{run}/{table}/{'-'.join(ctx.role for ctx in roles)}")
+            if shown:
+                reported += [(ctx.role, table, r["column_name"], r["policy"]) for ctx in roles for r in own if r["column_name"] in shown]
+                part = pol.exposure_by_role(df, roles, shown, row_filters.get(table)).withColumn("table_name", F.lit(table))
+                report = part if report is None else report.unionByName(part)
+    every = spark.createDataFrame(reported, "role string, table_name string, column_name string, policy string")
+    if report is None:
+        return every.select("*", *(F.lit(0).cast("bigint").alias(c) for c in ("visible_rows", "filled", "distinct_values", "unchanged")))
+    return every.join(report, ["role", "table_name", "column_name"], "left").fillna(0).select(
+        "role", "table_name", "column_name", "policy", "visible_rows", "filled", "distinct_values", "unchanged")
