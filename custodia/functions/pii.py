@@ -116,6 +116,26 @@ def categories(text: Column) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
+def found(text: Column, only=None) -> Column:
+    """``array<struct<category, text>>`` of the spans of ``text`` (of ``only``, or all), in order; empty for null text."""
+    spans = F.filter(tokens(text), lambda t: t["category"].isNotNull() if only is None else F.coalesce(t["category"].isin(*only), F.lit(False)))
+    pairs = F.transform(spans, lambda t: F.struct(t["category"].alias("category"), t["tok"].alias("text")))
+    return F.coalesce(pairs, F.array().cast("array<struct<category:string,text:string>>"))
+
+
+def without_blanks(value: Column) -> Column:
+    """Lower case without any white space, no-break spaces included."""
+    return F.regexp_replace(F.lower(value), F.lit(r"[\s\x{85}\p{Z}]+"), F.lit(""))
+
+
+def identifier_key(category: Column, value: Column) -> Column:
+    """What two ways to write the same e-mail address or phone number have in common; null for blank values."""
+    key = without_blanks(value)
+    phone = F.regexp_replace(F.replace(key, F.lit("(0)"), F.lit("")), F.lit(r"\A\+33"), F.lit("0"))
+    key = F.when(category == "PHONE_NUMBER", phone).otherwise(key)
+    return F.when(key != "", key)
+
+
 def pii_spans(text: Column) -> Column:
     """``array<struct<start, end, category, text>>`` of the spans of ``text``; null or '' gives an empty array.
 

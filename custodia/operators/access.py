@@ -308,3 +308,28 @@ def role_contexts(closure: DataFrame, roles) -> dict[str, frozenset]:
     for row in rows:
         ctx[row["role"]].add(row["inherited_role"])
     return {r: frozenset(v) for r, v in ctx.items()}
+
+
+def unused_privileges(direct: DataFrame, requests: DataFrame, closure: DataFrame, privileges=("SELECT", "INSERT", "DELETE")) -> DataFrame:
+    """Table and view privileges that no request needed, with the number of other roles that inherit the holder.
+
+    A request may use the privilege of every role that its own role inherits, so
+    each distinct request is spread over those roles and taken off what is held.
+    """
+    key = ["role", "privilege", "database_name", "schema_name", "object_name"]
+    held = direct.withColumnRenamed("grantee_role", "role").where(F.col("granted_on").isin("TABLE", "VIEW") & F.col("privilege").isin(*privileges))
+    asked = requests.select(F.col("role_name").alias("asking"), *key[1:]).distinct()
+    used = asked.join(closure.select(F.col("role").alias("asking"), F.col("inherited_role").alias("role")), "asking").select(*key).distinct()
+    heirs = closure.where("role <> inherited_role").groupBy(F.col("inherited_role").alias("role")).agg(F.count(F.lit(1)).alias("inheriting_roles"))
+    return held.distinct().join(used, key, "left_anti").join(heirs, "role", "left").select(
+        "role", "privilege", "granted_on", "database_name", "schema_name", "object_name", F.coalesce("inheriting_roles", F.lit(0)).alias("inheriting_roles"))
+
+
+def secondary_roles(sessions: DataFrame, closure: DataFrame) -> DataFrame:
+    """Each session's ``active_roles`` with secondary roles off, and ``all_roles`` with them on.
+
+    With secondary roles on, all roles that a user has act together.
+    """
+    off = active_roles(sessions, closure)
+    on = off.groupBy("user_name").agg(F.array_distinct(F.flatten(F.collect_set("active_roles"))).alias("all_roles"))
+    return off.join(on, "user_name")

@@ -32,6 +32,40 @@ def residency(usage: DataFrame, spark: SparkSession, model_regions: dict, groups
                     reason.alias("reason"))
 
 
+def _with_model_grants(calls: DataFrame, privileges: DataFrame) -> DataFrame:
+    """``calls`` per role and model, with ``specific`` and ``every`` set where the role holds that grant."""
+    grants = privileges.where((F.col("privilege") == "USAGE") & (F.col("granted_on") == "MODEL")).select(
+        "role", F.col("object_name").alias("model_name")).distinct()
+    specific = grants.where(F.col("model_name") != "*").withColumn("specific", F.lit(True))
+    every = grants.where(F.col("model_name") == "*").select("role").withColumn("every", F.lit(True))
+    return calls.join(specific, ["role", "model_name"], "left").join(every, "role", "left")
+
+
+def refusals_by_setting(usage: DataFrame, privileges: DataFrame, residencies: dict, allowlists: dict) -> DataFrame:
+    """Per setting and role: logged calls that the residency or the model allow-list would refuse.
+
+    Both dictionaries map a setting to the model names it admits, or to ``None``
+    for every model. The log is scanned once; all settings are answered from its
+    sums per role and model.
+    """
+    calls = usage.where(F.col("model_name").isNotNull()).groupBy(calling_role().alias("role"), "model_name").agg(
+        F.count(F.lit(1)).alias("calls"), F.coalesce(F.sum("token_credits"), F.lit(0)).cast("decimal(38,6)").alias("credits"))
+    granted = F.coalesce("specific", "every", F.lit(False))
+
+    def admits(models) -> F.Column:
+        return F.lit(True) if models is None else F.col("model_name").isin(*models)
+
+    settings = F.array(*(F.struct(F.lit(r).alias("residency"), F.lit(a).alias("allowlist"), (~admits(served)).alias("outside"),
+                                  (admits(served) & ~granted & ~admits(listed)).alias("denied"))
+                         for r, served in residencies.items() for a, listed in allowlists.items()))
+    rows = _with_model_grants(calls, privileges).select("role", "calls", "credits", F.inline(settings))
+    refused = lambda test, value: F.sum(F.when(test, F.col(value)).otherwise(0))
+    return rows.groupBy("residency", "allowlist", "role").agg(
+        F.sum("calls").alias("calls"), refused(F.col("outside"), "calls").alias("refused_by_region"),
+        refused(F.col("denied"), "calls").alias("refused_by_model"),
+        refused(F.col("outside") | F.col("denied"), "credits").cast("decimal(38,6)").alias("refused_credits"))
+
+
 def model_access(usage: DataFrame, privileges: DataFrame, allowlist) -> DataFrame:
     """Per (role, model): calls and the first rule that allows them (grant on the model, on all, allow-list).
 
@@ -39,11 +73,7 @@ def model_access(usage: DataFrame, privileges: DataFrame, allowlist) -> DataFram
     """
     calls = usage.where(F.col("model_name").isNotNull()).groupBy(
         calling_role().alias("role"), "model_name").agg(F.count(F.lit(1)).alias("calls"))
-    grants = privileges.where((F.col("privilege") == "USAGE") & (F.col("granted_on") == "MODEL")).select(
-        "role", F.col("object_name").alias("model_name")).distinct()
-    specific = grants.where(F.col("model_name") != "*").withColumn("specific", F.lit(True))
-    every = grants.where(F.col("model_name") == "*").select("role").withColumn("every", F.lit(True))
-    j = calls.join(specific, ["role", "model_name"], "left").join(every, "role", "left")
+    j = _with_model_grants(calls, privileges)
     listed = F.lit(allowlist == "ALL") if allowlist in ("ALL", "None", None) else F.col("model_name").isin(*allowlist)
     reason = (F.when(F.col("specific"), F.lit("MODEL_GRANT")).when(F.col("every"), F.lit("ALL_MODELS_GRANT"))
               .when(listed, F.lit("ALLOWLIST")).otherwise(F.lit("DENIED")))

@@ -110,3 +110,11 @@ def governed_prompt_inference(spark: SparkSession, folder: str, model: inf.TextM
         log = log.join(known.select("query_id"), "query_id", "left_anti").select(*known.columns)
     log.write.mode("append").parquet(target)
     return results
+
+
+def ai_settings_what_if(spark: SparkSession, folder: str) -> DataFrame:
+    """How many logged calls each residency and model allow-list would refuse, per role."""
+    in_regions = lambda regions: [m for m, region in sc.MODEL_REGIONS.items() if region in regions]
+    residencies = {"DISABLED": in_regions((sc.HOME_REGION,)), "EU": in_regions(sc.REGION_GROUPS["EU"]), "ANY_REGION": None}
+    allowlists = {"ALL": None, "LIST": sc.MODEL_ALLOWLIST, "NONE": ()}
+    return ax.refusals_by_setting(read_table(spark, folder, "ai_usage"), Entitlements(spark, folder).privileges, residencies, allowlists)

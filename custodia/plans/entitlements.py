@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from custodia import storage
 from custodia.operators import access
 from custodia.operators.policies import RoleContext, contexts_for
+from custodia.plans import scenario as sc
 from custodia.sources.tables import read_table
 
 
@@ -120,3 +121,32 @@ def entitlement_refresh(spark: SparkSession, folder: str) -> DataFrame:
         f"{run}/role_closure")
     direct = access.direct_privileges(grants, expanded, future)
     return storage.write_table(access.effective_privileges(direct, closure), f"{run}/effective_privileges")
+
+
+def unused_privileges(spark: SparkSession, folder: str) -> DataFrame:
+    """Privileges on tables and views that no logged query needed: candidates for revocation."""
+    ent = Entitlements(spark, folder)
+    direct = access.direct_privileges(ent.grants, ent.expanded, ent.expanded_future)
+    return access.unused_privileges(direct, access.query_requests(read_table(spark, folder, "query_log")), ent.closure)
+
+
+def secondary_role_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """What each user gains by secondary roles: roles, clear reads and employee rows.
+
+    Employees are counted once per set of roles that may see them; the policy's
+    settings bound the number of such sets.
+    """
+    sessions = read_table(spark, folder, "query_log").select("user_name", F.col("role_name").alias("primary_role"))
+    users = access.secondary_roles(sessions, Entitlements(spark, folder).closure)
+    policy = sc.DEPARTMENT_POLICY
+    none = F.array().cast("array<string>")
+    shown_to = F.concat(F.array(F.lit(policy.bypass_role)), *(
+        F.when(F.col(policy.column).isin(*values), F.array(F.lit(role))).otherwise(none) for role, values in policy.values.items()))
+    rows = F.lit(0).cast("bigint")
+    for group in read_table(spark, folder, "personnel").groupBy(shown_to.alias("roles")).count().collect():
+        roles = F.array(*map(F.lit, group["roles"]))
+        gained = F.arrays_overlap("all_roles", roles) & ~F.arrays_overlap("active_roles", roles)
+        rows += F.when(gained, F.lit(group["count"])).otherwise(0)
+    more = F.array_sort(F.array_except("all_roles", "active_roles"))
+    return users.select("user_name", "primary_role", more.alias("gained_roles"),
+                        F.array_contains(more, policy.bypass_role).alias("lifts_masks"), rows.alias("gained_rows"))

@@ -6,6 +6,8 @@ per-category counts; those are grouped aggregates with partial aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,3 +144,49 @@ def embed_text(spark: SparkSession, folder: str, width: int = 1024) -> DataFrame
     unit = Normalizer(inputCol="tf", outputCol="unit", p=2.0).transform(tf)
     vec = vector_to_array("unit", "float32")
     return unit.select("ticket_id", F.when(F.size("words") > 0, vec).alias("embedding"))
+
+
+def subject_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record that holds an e-mail address or phone number of a client contact.
+
+    Identifiers and found values are brought to one spelling and counted per
+    record before they meet, so a value repeated in a long text joins once.
+    """
+    contacts = read_table(spark, folder, "personnes")
+    own = F.array(*(F.struct(F.lit(category).alias("category"), F.col(c).alias("value")) for category, c in (
+        (pii.EMAIL, "email"), ("PHONE_NUMBER", "telephone_portable"), ("PHONE_NUMBER", "telephone_fixe"))))
+    subjects = contacts.select("contact_id", F.inline(own)).select(
+        "contact_id", "category", pii.identifier_key(F.col("category"), F.col("value")).alias("key")).where("key IS NOT NULL").distinct()
+
+    def spans(table: str, record: str, column: str, found: F.Column) -> DataFrame:
+        rows = read_table(spark, folder, table).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                                                       F.col(record).alias("record_id"), F.inline(found))
+        return rows.select("table_name", "column_name", "record_id", "category", pii.identifier_key(F.col("category"), F.col("text")).alias("key"))
+
+    searched = [spans(table, record, column, pii.found(F.col(column), (pii.EMAIL, "PHONE_NUMBER"))) for table, record, column in (
+        ("transcripts", "ticket_id", "transcription"), ("call_turns", "turn_id", "text"), ("access_logs", "log_id", "payload"))]
+    searched.append(spans("access_logs", "log_id", "user_email", F.array(F.struct(F.lit(pii.EMAIL).alias("category"), F.col("user_email").alias("text")))))
+    record = ["table_name", "column_name", "record_id", "category"]
+    values = reduce(DataFrame.unionByName, searched).where("key IS NOT NULL").groupBy(*record, "key").agg(F.count(F.lit(1)).alias("n"))
+    return values.join(subjects, ["category", "key"]).groupBy("contact_id", *record).agg(F.sum("n").alias("matches"))
+
+
+def spans_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal-data spans per support agent and month, and how many of the agent's repeat what the caller had said.
+
+    A span repeats the caller when the first turn in which the caller said the
+    value comes before it, so turns are never compared pair by pair.
+    """
+    spans = F.transform(pii.found(F.col("text")), lambda s: F.struct(s["category"].alias("category"), pii.without_blanks(s["text"]).alias("value")))
+    turns = storage.cut_lineage(read_table(spark, folder, "call_turns").select(
+        "agent", F.trunc("spoken_at", "month").alias("month"), "call_id", "turn_number", "speaker", spans.alias("spans")), "spans_by_agent")
+    said = lambda speaker: turns.where(F.col("speaker") == speaker)
+    first = said("CLIENT").select("call_id", "turn_number", F.inline("spans")).groupBy("call_id", "category", "value").agg(F.min("turn_number").alias("first"))
+    repeated = said("AGENT").select("agent", "month", "call_id", "turn_number", F.inline("spans")).join(
+        first, ["call_id", "category", "value"]).where("first < turn_number")
+    count = lambda speaker: F.when(F.col("speaker") == speaker, F.size("spans")).otherwise(0)
+    rows = turns.select("agent", "month", "call_id", count("CLIENT").alias("caller"), count("AGENT").alias("own"), F.lit(0).alias("again")).unionByName(
+        repeated.select("agent", "month", "call_id", F.lit(0).alias("caller"), F.lit(0).alias("own"), F.lit(1).alias("again")))
+    return rows.groupBy("agent", "month").agg(
+        F.count_distinct("call_id").alias("calls"), F.sum("caller").alias("caller_spans"), F.sum("own").alias("agent_spans"),
+        F.sum("again").alias("repeated_spans"))
