@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from custodia import storage
 from custodia.functions import pii
 from custodia.operators import policies as pol
+from custodia.operators.coverage import bindings_frame, column_families, resolve_policies
+from custodia.operators.tags import TAG_COLUMNS
 from custodia.plans import scenario as sc
-from custodia.plans.classification import Estate
+from custodia.plans.classification import DIRECT_BINDINGS, TAG_BINDINGS, Estate
 from custodia.plans.entitlements import Entitlements
+from custodia.plans.landing import payslips
 from custodia.sources.tables import read_table
 
 
@@ -163,3 +166,49 @@ def governed_estate_extract(spark: SparkSession, folder: str, tag_updates=sc.MAN
         return every.select("*", *(F.lit(0).cast("bigint").alias(c) for c in ("visible_rows", "filled", "distinct_values", "unchanged")))
     return every.join(report, ["role", "table_name", "column_name"], "left").fillna(0).select(
         "role", "table_name", "column_name", "policy", "visible_rows", "filled", "distinct_values", "unchanged")
+
+
+SALARY_TAGS = (("payslips", "salaire_brut", "SENSIBILITE", "INTERNE"), ("payslips", "salaire_net", "SENSIBILITE", "INTERNE"))
+
+
+def governed_payroll_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Payroll per department and month, from the employees that each role sees and the salaries as it reads them.
+
+    The tags of the salary columns are recorded with the run, and their masks
+    follow from them. A payslip that came in several files counts once.
+    """
+    run = storage.new_run_dir(spark, "governed_payroll_report")
+    tags = storage.write_table(spark.createDataFrame([(*t, "MANUAL") for t in SALARY_TAGS], ", ".join(f"{c} string" for c in TAG_COLUMNS)), f"{run}/column_tags")
+    wide = "decimal(20,2)"  # a rounded salary may have one digit more
+    slips = payslips(spark, folder).withColumns({c: F.col(c).cast(wide) for _, c, _, _ in SALARY_TAGS})
+    resolved = resolve_policies(tags, column_families(spark, {"payslips": slips}), *bindings_frame(spark, TAG_BINDINGS, DIRECT_BINDINGS))
+    masks = {r["column_name"]: _policy_mask(r["policy"], None, wide) for r in resolved.collect()}
+    paid = slips.join(read_table(spark, folder, "personnel").select("employe_id", "departement"), "employe_id")
+    rows = pol.governed_read(paid, Entitlements(spark, folder).contexts(sc.CORE_ROLES), ["departement", "mois", "employe_id", *masks], masks, sc.DEPARTMENT_POLICY)
+    return rows.groupBy("role", "departement", "mois").agg(
+        F.count_distinct("employe_id").alias("employees"), F.sum("salaire_brut").cast(wide).alias("gross_pay"), F.sum("salaire_net").cast(wide).alias("net_pay"))
+
+
+TRAITS = ("date_naissance", "genre", "nationalite", "ville", "departement", "poste")
+
+
+def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people each set of harmless-looking columns still singles out, as each role reads them.
+
+    Rows that differ in their id alone are one person. People are counted per
+    combination of all traits first; the sets are then summed from those counts.
+    """
+    personnel = read_table(spark, folder, "personnel")
+    people = personnel.dropDuplicates([c for c in personnel.columns if c != "employe_id"])
+    masks = {c: m for c, m in personnel_masks(personnel).items() if c in TRAITS}
+    contexts = Entitlements(spark, folder).contexts(sc.CORE_ROLES)
+    seen = pol.governed_read(people, contexts, list(TRAITS), masks, sc.DEPARTMENT_POLICY).groupBy("role", *TRAITS).agg(F.count(F.lit(1)).alias("n"))
+    subsets = [[t for i, t in enumerate(TRAITS) if number >> i & 1] for number in range(1, 1 << len(TRAITS))]
+    columns = [F.col(c) for c in ("role", *TRAITS)]
+    groups = seen.groupingSets([[F.col("role"), *map(F.col, s)] for s in subsets], *columns).agg(F.sum("n").alias("alike"), F.grouping_id().alias("left_out"))
+    risk = groups.groupBy("role", "left_out").agg(
+        F.sum("alike").alias("people"), F.count(F.lit(1)).alias("groups"), F.count_if(F.col("alike") == 1).alias("singled_out"), F.min("alike").alias("smallest_group"))
+    # Spark numbers a grouping set by the columns it leaves out, the first one in the highest bit.
+    number = lambda s: sum(1 << i for i, t in enumerate(reversed(TRAITS)) if t not in s)
+    every = spark.createDataFrame([(ctx.role, number(s), ", ".join(s)) for ctx in contexts for s in subsets], "role string, left_out long, traits string")
+    return every.join(risk, ["role", "left_out"], "left").fillna(0).select("role", "traits", "people", "groups", "singled_out", "smallest_group")
