@@ -170,6 +170,10 @@ def encode_texts(bpe: WordBpe, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids[_runs(starts[chunk], sizes)], np.concatenate([[0], np.cumsum(sizes)])[split.offsets.to_numpy()]
 
 
+# Enough texts for most words to repeat, few enough for a task's memory.
+ROWS_AT_ONCE = 2000
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str], decode: bool = True) -> DataFrame:
     """``carry`` columns of every row with ``ids`` and ``decoded``.
 
@@ -191,4 +195,4 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str], dec
         return made | {"decoded": loaded[0].decode(ids, bounds).cast(pa.string())} if decode else made
 
     rows = docs.select(*carry, F.col("text").alias("_text"))
-    return rows.mapInArrow(map_columns(["_text"], encode), schema_of(rows, "ids binary, decoded string" if decode else "ids binary"))
+    return rows.mapInArrow(map_columns(["_text"], encode, ROWS_AT_ONCE), schema_of(rows, "ids binary, decoded string" if decode else "ids binary"))
