@@ -40,6 +40,7 @@ FREQUENT_WORDS = 1 << 17
 _END_WORD = np.uint64(0x656E64)
 _BATCH_WINDOWS = 256
 _BATCH_TOKENS = 500_000
+_BATCH_TEXTS = 500 * ROUNDS
 
 
 def _neighbours(n: np.ndarray) -> np.ndarray:
@@ -147,21 +148,24 @@ class AttentionModel:
         return total / np.log(10)
 
 
-def _token_ids(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(x, "<u4").astype(np.int64) for x in batch.column(0).to_pylist()]
+def _token_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The ids of all texts, of a few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _BATCH_TEXTS):
+            yield [np.frombuffer(x, "<u4").astype(np.int64) for x in batch.column(0).slice(start, _BATCH_TEXTS).to_pylist()]
 
 
 def _count(texts: DataFrame, end: int, size: int, keys: Callable[[np.ndarray, np.ndarray], list[np.ndarray]]) -> np.ndarray:
     """How often each number below ``size`` is among the ``keys`` of all subwords and their next ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(size, np.int64)
-        for batch in batches:
-            stream = np.concatenate([[end], *(np.append(d, end) for d in _token_ids(batch))])
+        n = np.zeros(size, np.int32)
+        for docs in _token_ids(batches):
+            stream = np.concatenate([[end], *(np.append(d, end) for d in docs)])
             for own in keys(stream[:-1], stream[1:]):
                 np.add.at(n, own, 1)
-        at = np.flatnonzero(n)
-        yield pa.RecordBatch.from_pydict({"at": at.astype(np.int32), "n": n[at]})
+        at = np.flatnonzero(n).astype(np.int32)
+        yield pa.RecordBatch.from_pydict({"at": at, "n": n[at].astype(np.int64)})
 
     found = texts.mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size, np.int64)
@@ -196,8 +200,8 @@ def _train_round(texts: DataFrame, model: AttentionModel, number: int, repeats:
         state = {"random": np.random.Generator(np.random.PCG64(number)), "step": 0} | {
             name: {k: np.zeros_like(w) for k, w in own.weights.items()} for name in ("mean", "square")}
         seen = 0
-        for batch in batches:
-            docs = _token_ids(batch)[number::ROUNDS]
+        for docs in _token_ids(batches):
+            docs = docs[number::ROUNDS]
             part = np.cumsum([len(d) for d in docs]) // _BATCH_TOKENS
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(docs)]
             seen += sum(_fit(own, docs[a:b], repeats, rate, state) for a, b in zip(cuts, cuts[1:]) if a < b)
@@ -293,7 +297,7 @@ def score_documents(docs: DataFrame, training: DataFrame, tokenizer_file: str, c
                 "score": np.concatenate(scores) if scores else np.zeros(0)}
 
     rows = docs.select(*carry, F.col("text").alias("_text"))
-    rows = cut_lineage(rows.mapInArrow(map_columns(["_text"], score), schema_of(rows, "row long, n_tokens long, known long, part double, rest array<long>, score double")), "lm")
+    rows = cut_lineage(rows.mapInArrow(map_columns(["_text"], score, _BATCH_TEXTS), schema_of(rows, "row long, n_tokens long, known long, part double, rest array<long>, score double")), "lm")
     rest = (rows.select("row", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("row")
             .agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / share)).alias("more"), F.count("n").alias("also")))
     kept = [f"`{f.name}`" for f in docs.select(*carry).schema.fields]
