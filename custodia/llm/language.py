@@ -28,15 +28,20 @@ _PIECE = 1 << 18
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``masks[slot]`` has bit ``i`` set when an n-gram of ``languages[i]`` hashes to the slot."""
+    """``masks[i // 64, slot]`` has bit ``i % 64`` set when an n-gram of ``languages[i]`` hashes to the slot."""
 
     languages: tuple[str, ...]
     masks: np.ndarray
     chance: np.ndarray  # per language, how often an unknown n-gram seems to be contained
 
     def contained_in(self, grams: np.ndarray) -> np.ndarray:
-        a, b = _slots(grams, len(self.masks))
-        return self.masks[a] & self.masks[b]
+        a, b = _slots(grams, self.masks.shape[1])
+        return self.masks[:, a] & self.masks[:, b]
+
+
+def _has(masks: np.ndarray, language: int) -> np.ndarray:
+    """Which slots, or n-grams, have the bit of a language."""
+    return masks[language // 64] >> np.uint64(language % 64) & np.uint64(1) > 0
 
 
 def _slots(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,16 +99,14 @@ def learn_languages(docs: DataFrame, max_rows: int = 40_000, min_share: float =
     shares = counts.join(totals, "lang").where(F.col("n") >= min_share * F.col("total"))
     found = shares.select("lang", "gram", (F.col("n") / F.col("total")).alias("share")).toArrow().to_pandas()
     languages = tuple(sorted(found["lang"].unique()))
-    if len(languages) > 64:
-        raise ValueError("a filter holds up to 64 languages")
-    masks = np.zeros(slots, np.uint64)
+    masks = np.zeros((-(-len(languages) // 64), slots), np.uint64)
     if len(found):
         best = found.groupby("gram")["share"].transform("max")
         found = found[found["share"] >= rival_share * best]
     for i, lang in enumerate(languages):
         for at in _slots(found.loc[found["lang"] == lang, "gram"].to_numpy(), slots):
-            masks[at] |= np.uint64(1 << i)
-    fill = np.array([np.count_nonzero(masks & np.uint64(1 << i)) / slots for i in range(len(languages))])
+            masks[i // 64, at] |= np.uint64(1 << i % 64)
+    fill = np.array([np.count_nonzero(_has(masks, i)) / slots for i in range(len(languages))])
     return LanguageFilter(languages, masks, fill**2)
 
 
@@ -126,7 +129,7 @@ def predict_language(docs: DataFrame, model: LanguageFilter, carry: list[Column]
             low, held = of[0], known.contained_in(gram)
             total[low:of[-1] + 1] += np.bincount(of - low)
             for i in range(len(languages)):
-                hits[i, low:of[-1] + 1] += np.bincount((of - low)[(held >> np.uint64(i)) & np.uint64(1) > 0], minlength=of[-1] + 1 - low)
+                hits[i, low:of[-1] + 1] += np.bincount((of - low)[_has(held, i)], minlength=of[-1] + 1 - low)
         if languages:
             real = np.maximum(0, (hits - total * chance[:, None]) / (1 - np.minimum(chance, 0.999))[:, None])
             winner, of_all = real.argmax(0), real.sum(0)

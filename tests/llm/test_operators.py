@@ -238,3 +238,15 @@ def test_url_rules(spark):
     pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
     got = {r.page_id: tuple(r)[1:] for r in urls.judge_urls(pages).collect()}
     assert got == dict(enumerate(rows.values()))
+
+
+def test_a_filter_holds_more_languages_than_a_mask_word_has_bits(spark):
+    # made-up languages, each with letters in an order of its own
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    speak = lambda i, seed: " ".join("".join(random.Random(i).sample(letters, 26))[k:k + 6] for k in random.Random(seed).choices(range(20), k=40))
+    rows = [(i * 3 + k, speak(i, k), f"l{i:02}", "s", None) for i in range(70) for k in range(3)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = language.learn_languages(docs)
+    assert len(model.languages) == 70
+    got = {r.doc_id: r.lang_pred for r in language.predict_language(docs, model, [F.col("doc_id")]).collect()}
+    assert got == {r[0]: r[2] for r in rows}
