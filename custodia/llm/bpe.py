@@ -174,13 +174,14 @@ def encode_texts(bpe: WordBpe, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 ROWS_AT_ONCE = 2000
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str], decode: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str], decode: bool = True, keep_text: bool = False) -> DataFrame:
     """``carry`` columns of every row with ``ids`` and ``decoded``.
 
     ``ids`` holds the token ids of the whole text as little-endian unsigned
     32-bit integers, as training shards store them; ``decoded`` is the text
     that these ids stand for, left out without ``decode``. A null, empty or blank text has no ids. Special
-    tokens written out in a text become their ids.
+    tokens written out in a text become their ids. With ``keep_text`` the text
+    follows the carried columns as ``_text``.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -195,4 +196,5 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str], dec
         return made | {"decoded": loaded[0].decode(ids, bounds).cast(pa.string())} if decode else made
 
     rows = docs.select(*carry, F.col("text").alias("_text"))
-    return rows.mapInArrow(map_columns(["_text"], encode, ROWS_AT_ONCE), schema_of(rows, "ids binary, decoded string" if decode else "ids binary"))
+    return rows.mapInArrow(map_columns(["_text"], encode, ROWS_AT_ONCE, keep_text),
+                           schema_of(rows, "ids binary, decoded string" if decode else "ids binary", keep_text))

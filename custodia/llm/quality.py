@@ -58,10 +58,10 @@ def _measure(text: pa.Array) -> dict[str, list]:
     return out
 
 
-def measure_quality(docs: DataFrame, carry: list[str]) -> DataFrame:
-    """``carry`` columns of every row with counts over its whole ``text`` (null: no words)."""
+def measure_quality(docs: DataFrame, carry: list[str], keep_text: bool = False) -> DataFrame:
+    """``carry`` columns of every row (and ``_text`` with ``keep_text``) with counts over its whole ``text`` (null: no words)."""
     rows = docs.select(*carry, F.col("text").alias("_text"))
-    return rows.mapInArrow(map_columns(["_text"], _measure), schema_of(rows, _MEASURES))
+    return rows.mapInArrow(map_columns(["_text"], _measure, keep=keep_text), schema_of(rows, _MEASURES, keep_text))
 
 
 def _limits(sketches: DataFrame) -> list:
@@ -70,7 +70,7 @@ def _limits(sketches: DataFrame) -> list:
     return [(at(r, 0.5) + F.lit(SPREADS) * (at(r, 0.5) - at(r, 0.1)) + F.lit(m)).alias(r) for r, m in MARGINS.items()]
 
 
-def judge_quality(docs: DataFrame, carry: list[str], lang: str = "lang", source: str = "source") -> DataFrame:
+def judge_quality(docs: DataFrame, carry: list[str], lang: str = "lang", source: str = "source", keep_text: bool = False) -> DataFrame:
     """Every row's ``carry`` columns, counts, ``base_failed`` and ``kept``.
 
     ``base_failed``: under 50 words, or over half of the words lie in repeated
@@ -80,7 +80,7 @@ def judge_quality(docs: DataFrame, carry: list[str], lang: str = "lang", source:
     of ``carry``. The counts are stored once, as limits and verdicts both read them.
     """
     ratio = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
-    measured = cut_lineage(measure_quality(docs, carry).withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
+    measured = cut_lineage(measure_quality(docs, carry, keep_text).withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                            | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))), "quality")
     rows = measured.withColumn("_group", F.struct(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"),
                                                   F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source")))

@@ -134,13 +134,13 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     return mix(h)
 
 
-def schema_of(rows: DataFrame, made: str) -> StructType:
-    """The schema of ``rows`` with its last column, the text that a task reads, replaced by the ``made`` columns."""
-    return StructType([*rows.schema.fields[:-1], *StructType.fromDDL(made).fields])
+def schema_of(rows: DataFrame, made: str, keep: bool = False) -> StructType:
+    """The schema of ``rows`` with its last column, the text that a task reads, replaced or followed (``keep``) by the ``made`` columns."""
+    return StructType([*rows.schema.fields[:None if keep else -1], *StructType.fromDDL(made).fields])
 
 
-def map_columns(inputs: list[str], compute: Callable[..., dict[str, object]], rows: int | None = None):
-    """A function for ``mapInArrow`` that replaces the ``inputs`` columns by what ``compute`` returns for them.
+def map_columns(inputs: list[str], compute: Callable[..., dict[str, object]], rows: int | None = None, keep: bool = False):
+    """A function for ``mapInArrow`` that replaces the ``inputs`` columns by what ``compute`` returns for them, or adds it with ``keep``.
 
     With ``rows``, ``compute`` sees no more than that many rows at a time, which bounds what it holds in memory.
     """
@@ -149,7 +149,7 @@ def map_columns(inputs: list[str], compute: Callable[..., dict[str, object]], ro
         for whole in batches:
             for start in range(0, len(whole), rows or len(whole) or 1):
                 batch = whole.slice(start, rows)
-                columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in inputs}
+                columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if keep or n not in inputs}
                 made = compute(*(batch.column(batch.schema.get_field_index(n)) for n in inputs))
                 columns |= {n: x if isinstance(x, pa.Array) else pa.array(x) for n, x in made.items()}
                 yield pa.RecordBatch.from_pydict(columns)

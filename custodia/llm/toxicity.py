@@ -82,10 +82,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     return _fit([rows[i] for i in order], found["label"].to_numpy()[order].astype(float), alpha, beta, l1, l2, epochs)
 
 
-def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], carry: list[Column]) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], carry: list[Column], keep_text: bool = False) -> DataFrame:
     """``carry`` columns of every row with ``score`` (0 to 1) and ``predicted`` (1 from 0.7 up).
 
-    A null or empty text has no features and gets the intercept's score.
+    A null or empty text has no features and gets the intercept's score. With
+    ``keep_text`` the text follows the carried columns as ``_text``.
     """
     weights, intercept = model
     used = np.flatnonzero(weights)
@@ -102,4 +103,4 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], carry: list
         return {"score": score, "predicted": (score >= THRESHOLD).astype(np.int32)}
 
     rows = docs.select(*carry, F.col("text").alias("_text"))
-    return rows.mapInArrow(map_columns(["_text"], judge), schema_of(rows, "score double, predicted int"))
+    return rows.mapInArrow(map_columns(["_text"], judge, keep=keep_text), schema_of(rows, "score double, predicted int", keep_text))
