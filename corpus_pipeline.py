@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.llm import bpe, decontaminate, jaccard, quality, toxicity
@@ -17,20 +17,25 @@ from custodia.storage import cut_lineage
 
 
 def _nested(docs: DataFrame) -> DataFrame:
-    """Each row as one ``document`` beside its ``text``, so that no column of it can clash with a stage's own."""
-    return docs.select(F.struct("*").alias("document"), "text")
+    """Each row as its ``text`` and one ``document`` with all other columns, so that none can clash with a stage's own."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document"), "text")
+
+
+def _columns(docs: DataFrame, replaced: tuple[str, ...] = ()) -> list[Column]:
+    """The columns of ``docs`` again, from what an operator made of its nested rows."""
+    return [F.col("_text").alias("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns if c not in replaced]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that fail the quality rules of their language and source."""
-    judged = quality.judge_quality(_nested(docs), ["document"], "document.lang", "document.source")
-    return judged.where("kept").select("document.*")
+    judged = quality.judge_quality(_nested(docs), ["document"], "document.lang", "document.source", keep_text=True)
+    return judged.where("kept").select(*_columns(docs))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that the toxicity model rejects; it learns from the labelled documents."""
     model = toxicity.learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(_nested(docs), model, [F.col("document")]).where("predicted = 0").select("document.*")
+    return toxicity.score_toxicity(_nested(docs), model, [F.col("document")], keep_text=True).where("predicted = 0").select(*_columns(docs))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +50,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds the packed token ids, their number and the text that they decode to; like-named columns are replaced."""
-    tokens = bpe.encode_documents(_nested(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), ["document"])
-    kept = [F.col(f"document.`{c}`") for c in docs.columns if c not in ("ids", "n_tokens", "decoded")]
-    return tokens.select(*kept, "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "decoded")
+    tokens = bpe.encode_documents(_nested(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), ["document"], keep_text=True)
+    return tokens.select(*_columns(docs, ("ids", "n_tokens", "decoded")), "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "decoded")
 
 
 STAGES = [
