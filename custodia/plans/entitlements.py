@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia import storage
-from custodia.operators import access
+from custodia.operators import access, access_history
 from custodia.operators.policies import RoleContext, contexts_for
 from custodia.plans import scenario as sc
 from custodia.sources.tables import read_table
@@ -150,3 +150,8 @@ def secondary_role_exposure(spark: SparkSession, folder: str) -> DataFrame:
     more = F.array_sort(F.array_except("all_roles", "active_roles"))
     return users.select("user_name", "primary_role", more.alias("gained_roles"),
                         F.array_contains(more, policy.bypass_role).alias("lifts_masks"), rows.alias("gained_rows"))
+
+
+def read_access_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """From when until when each role could read each table or view, dropped ones included."""
+    return access_history.read_access_periods(read_table(spark, folder, "grant_events"), read_table(spark, folder, "catalog_columns"))
