@@ -259,40 +259,37 @@ def query_requests(query_log: DataFrame) -> DataFrame:
     )
 
 
-def access_decisions(requests: DataFrame, privileges: DataFrame) -> DataFrame:
+def access_decisions(requests: DataFrame, direct: DataFrame, closure: DataFrame) -> DataFrame:
     """Allow or deny each request; the reason names the first missing privilege.
 
     A request needs USAGE on its database, USAGE on its schema, and the
-    privilege (or OWNERSHIP) on the table or view. Each check is a left join
-    to a de-duplicated key set, so no request is duplicated.
+    privilege (or OWNERSHIP) on the table or view. Each distinct request is
+    decided once, by looking up what the asking role and the roles it inherits
+    hold directly, so that a grant to PUBLIC is never repeated for every role.
     """
-    p = privileges
-    db_usage = p.where((F.col("privilege") == "USAGE") & (F.col("granted_on") == "DATABASE")).select(
-        F.col("role").alias("role_name"), F.col("object_name").alias("database_name"),
-        F.lit(True).alias("has_db")).distinct()
-    schema_usage = p.where((F.col("privilege") == "USAGE") & (F.col("granted_on") == "SCHEMA")).select(
-        F.col("role").alias("role_name"), "database_name", F.col("object_name").alias("schema_name"),
-        F.lit(True).alias("has_schema")).distinct()
-    on_object = p.where(F.col("granted_on").isin("TABLE", "VIEW")).select(
-        F.col("role").alias("role_name"), "database_name", "schema_name", "object_name", "privilege")
-    exact = on_object.withColumn("has_priv", F.lit(True)).distinct()
-    owner = on_object.where(F.col("privilege") == "OWNERSHIP").drop("privilege").withColumn(
-        "has_owner", F.lit(True)).distinct()
-    obj_key = ["role_name", "database_name", "schema_name", "object_name"]
-    r = (
-        requests.join(db_usage, ["role_name", "database_name"], "left")
-        .join(schema_usage, ["role_name", "database_name", "schema_name"], "left")
-        .join(exact, obj_key + ["privilege"], "left")
-        .join(owner, obj_key, "left")
-    )
+    names = ["database_name", "schema_name", "object_name"]
+    asked = requests.select("role_name", "privilege", *names).distinct()
+    inherited = closure.select(F.col("role").alias("role_name"), F.col("inherited_role").alias("grantee_role"))
+    given = F.when(F.col("privilege") == "OWNERSHIP", F.array(*map(F.lit, sorted(set(QUERY_PRIVILEGE.values()))))).otherwise(F.array("privilege"))
+    usage = direct.where(F.col("privilege") == "USAGE")
+    rights = {
+        "has_db": usage.where(F.col("granted_on") == "DATABASE").select("grantee_role", F.col("object_name").alias("database_name")),
+        "has_schema": usage.where(F.col("granted_on") == "SCHEMA").select("grantee_role", "database_name", F.col("object_name").alias("schema_name")),
+        "has_priv": direct.where(F.col("granted_on").isin("TABLE", "VIEW")).select("grantee_role", *names, F.explode(given).alias("privilege")),
+    }
+    decided = asked
+    for found, right in rights.items():
+        key = ["role_name", *right.columns[1:]]
+        held = asked.select(*key).distinct().join(inherited, "role_name").join(right, right.columns, "left_semi")
+        decided = decided.join(held.select(*key, F.lit(True).alias(found)).distinct(), key, "left")
     reason = (
         F.when(F.col("has_db").isNull(), "NO_DATABASE_USAGE")
         .when(F.col("has_schema").isNull(), "NO_SCHEMA_USAGE")
-        .when(F.col("has_priv").isNull() & F.col("has_owner").isNull(), "NO_OBJECT_PRIVILEGE")
+        .when(F.col("has_priv").isNull(), "NO_OBJECT_PRIVILEGE")
         .otherwise("OK")
     )
-    return r.select("query_id", "role_name", "privilege", (reason == "OK").alias("allowed"),
-                    reason.alias("reason"))
+    return requests.join(decided.withColumn("reason", reason), asked.columns).select(
+        "query_id", "role_name", "privilege", (F.col("reason") == "OK").alias("allowed"), "reason")
 
 
 def role_contexts(closure: DataFrame, roles) -> dict[str, frozenset]:

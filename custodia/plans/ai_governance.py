@@ -30,13 +30,13 @@ def residency_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_access_audit(spark: SparkSession, folder: str) -> DataFrame:
     usage = read_table(spark, folder, "ai_usage")
-    return ax.model_access(usage, Entitlements(spark, folder).privileges, sc.MODEL_ALLOWLIST)
+    return ax.model_access(usage, Entitlements(spark, folder).ai_privileges, sc.MODEL_ALLOWLIST)
 
 
 def feature_access_audit(spark: SparkSession, folder: str) -> DataFrame:
     ent = Entitlements(spark, folder)
     usage = read_table(spark, folder, "ai_usage")
-    return ax.feature_access(usage, ent.privileges, ent.closure, ax.feature_coverage(spark, sc.FEATURE_ROLES),
+    return ax.feature_access(usage, ent.ai_privileges, ent.closure, ax.feature_coverage(spark, sc.FEATURE_ROLES),
                              sc.AI_PRIVILEGE)
 
 
@@ -83,8 +83,8 @@ def governed_prompt_inference(spark: SparkSession, folder: str, model: inf.TextM
     probe = prompts.select("role").distinct().select(
         F.array("role").alias("role_names"), F.lit(model_name).alias("model_name"),
         F.lit(INFERENCE_FUNCTION).alias("function_name"))
-    m = ax.model_access(probe, ent.privileges, sc.MODEL_ALLOWLIST).select("role", F.col("reason").alias("m_reason"))
-    f = ax.feature_access(probe, ent.privileges, ent.closure, ax.feature_coverage(spark, sc.FEATURE_ROLES),
+    m = ax.model_access(probe, ent.ai_privileges, sc.MODEL_ALLOWLIST).select("role", F.col("reason").alias("m_reason"))
+    f = ax.feature_access(probe, ent.ai_privileges, ent.closure, ax.feature_coverage(spark, sc.FEATURE_ROLES),
                           sc.AI_PRIVILEGE).select("role", F.col("reason").alias("f_reason"))
     gated = prompts.join(m, "role", "left").join(f, "role", "left")
     allowed = (F.col("m_reason") != "DENIED") & (F.col("f_reason") == "OK")
@@ -117,4 +117,4 @@ def ai_settings_what_if(spark: SparkSession, folder: str) -> DataFrame:
     in_regions = lambda regions: [m for m, region in sc.MODEL_REGIONS.items() if region in regions]
     residencies = {"DISABLED": in_regions((sc.HOME_REGION,)), "EU": in_regions(sc.REGION_GROUPS["EU"]), "ANY_REGION": None}
     allowlists = {"ALL": None, "LIST": sc.MODEL_ALLOWLIST, "NONE": ()}
-    return ax.refusals_by_setting(read_table(spark, folder, "ai_usage"), Entitlements(spark, folder).privileges, residencies, allowlists)
+    return ax.refusals_by_setting(read_table(spark, folder, "ai_usage"), Entitlements(spark, folder).ai_privileges, residencies, allowlists)

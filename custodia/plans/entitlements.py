@@ -35,7 +35,8 @@ class Entitlements:
 
     @cached_property
     def closure(self) -> DataFrame:
-        return access.closure_from_events(self.grant_events, self.grants)
+        """Shared by all jobs of a session, as nearly all of them need it."""
+        return storage.stored_once(self.grant_events, "role_closure", lambda: access.closure_from_events(self.grant_events, self.grants))
 
     @cached_property
     def objects(self) -> DataFrame:
@@ -49,10 +50,19 @@ class Entitlements:
     def expanded_future(self) -> DataFrame:
         return access.expand_future_grants(self.grants, self.objects)
 
+    @cached_property
+    def direct(self) -> DataFrame:
+        return access.direct_privileges(self.grants, self.expanded, self.expanded_future)
+
     @cached_property
     def privileges(self) -> DataFrame:
-        direct = access.direct_privileges(self.grants, self.expanded, self.expanded_future)
-        return access.effective_privileges(direct, self.closure)
+        return access.effective_privileges(self.direct, self.closure)
+
+    @cached_property
+    def ai_privileges(self) -> DataFrame:
+        """Privileges on models and the account, which no bulk grant gives, so the catalogue is not read."""
+        grants = self.grants.where(F.col("granted_on").isin("MODEL", "ACCOUNT") & (F.col("scope") == "OBJECT"))
+        return access.effective_privileges(grants.drop("scope", "granted_at"), self.closure)
 
     def contexts(self, roles) -> list[RoleContext]:
         return contexts_for([r.upper() for r in roles], access.role_contexts(self.closure, roles))
@@ -93,7 +103,7 @@ def role_holders(spark: SparkSession, folder: str, role: str = "DATA_ANALYST") -
 def access_decisions(spark: SparkSession, folder: str) -> DataFrame:
     ent = Entitlements(spark, folder)
     requests = access.query_requests(read_table(spark, folder, "query_log"))
-    return access.access_decisions(requests, ent.privileges)
+    return access.access_decisions(requests, ent.direct, ent.closure)
 
 
 def public_grants(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +136,7 @@ def entitlement_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def unused_privileges(spark: SparkSession, folder: str) -> DataFrame:
     """Privileges on tables and views that no logged query needed: candidates for revocation."""
     ent = Entitlements(spark, folder)
-    direct = access.direct_privileges(ent.grants, ent.expanded, ent.expanded_future)
-    return access.unused_privileges(direct, access.query_requests(read_table(spark, folder, "query_log")), ent.closure)
+    return access.unused_privileges(ent.direct, access.query_requests(read_table(spark, folder, "query_log")), ent.closure)
 
 
 def secondary_role_exposure(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CONF_KEY = "spark.checkpoint.dir"
+_stored: dict[tuple, str] = {}
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -53,6 +56,22 @@ def cut_lineage(df: DataFrame, job: str = "lineage") -> DataFrame:
     return write_table(df, new_run_dir(df.sparkSession, job))
 
 
+def stored_once(source: DataFrame, job: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """What ``build`` makes of the files behind ``source``, stored at the first call and read back at later ones.
+
+    A session builds it again as soon as a file is added, removed or changed.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+    files = source.select(file.cast("decimal(20,0)").alias("file")).distinct().agg(F.count("file"), F.sum("file")).first()
+    spark = source.sparkSession
+    key = (spark.sparkContext.applicationId, job, *files)
+    if key not in _stored:
+        path = new_run_dir(spark, job)
+        write_table(build(), path)
+        _stored[key] = path
+    return spark.read.parquet(_stored[key])
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> DataFrame:
     """Write a table as Parquet and return it read back from storage."""
     writer = df.write.mode(mode)
