@@ -263,3 +263,24 @@ def classify_payload_fields(spark: SparkSession, folder: str) -> DataFrame:
     return winners.join(counts, "column_name").select(
         F.col("column_name").alias("path"), "semantic_category", "privacy_category", "confidence", "coverage",
         F.col("non_null").alias("values"))
+
+
+RULE_MATCHES_SQL = r"""
+SELECT employe_id, 'FR_NIR' AS rule, nir AS value, regexp_full_match(nir, '[12][0-9]{14}') AS matches FROM personnel
+UNION ALL SELECT employe_id, 'FR_IBAN', iban, regexp_full_match(iban, 'FR[0-9]{25}') FROM personnel
+UNION ALL SELECT employe_id, 'FR_PHONE', telephone_pro, regexp_full_match(telephone_pro, '\+33 [1-9]( [0-9]{2}){4}') FROM personnel
+"""
+CLASSIFY_CUSTOM_RULES_SQL = r"""
+WITH candidates AS (
+    SELECT 'nir' AS column_name, 'FR_NIR' AS rule, avg(regexp_full_match(nir, '[12][0-9]{14}')::int) AS coverage FROM personnel
+    UNION ALL SELECT 'iban', 'FR_IBAN', avg(regexp_full_match(iban, 'FR[0-9]{25}')::int) FROM personnel
+    UNION ALL SELECT 'telephone_pro', 'FR_PHONE', avg(regexp_full_match(telephone_pro, '\+33 [1-9]( [0-9]{2}){4}')::int) FROM personnel
+    UNION ALL SELECT 'telephone_perso', 'FR_PHONE', avg(regexp_full_match(telephone_perso, '\+33 [1-9]( [0-9]{2}){4}')::int) FROM personnel)
+SELECT column_name, rule, coverage, coalesce(coverage >= 0.8, false) AS detected,
+       CASE WHEN coverage >= 0.95 THEN 'HIGH' WHEN coverage >= 0.8 THEN 'MEDIUM' END AS confidence FROM candidates
+"""
+CLASSIFICATION_BACKLOG_SQL = """
+SELECT table_catalog AS database_name, table_schema AS schema_name, table_name AS object_name, min(created) AS created
+FROM catalog_columns WHERE deleted IS NULL AND table_type = 'BASE TABLE' AND table_catalog IN ('NORDIA_RH', 'NORDIA_CRM', 'NORDIA_FINANCE')
+GROUP BY ALL HAVING min(created) <= TIMESTAMP '2027-01-01'
+"""

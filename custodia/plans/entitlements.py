@@ -164,3 +164,70 @@ def secondary_role_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def read_access_periods(spark: SparkSession, folder: str) -> DataFrame:
     """From when until when each role could read each table or view, dropped ones included."""
     return access_history.read_access_periods(read_table(spark, folder, "grant_events"), read_table(spark, folder, "catalog_columns"))
+
+
+# Reference SQL: the tables that the reports below share, then one query each.
+ENTITLEMENT_TABLES_SQL = """
+WITH RECURSIVE events AS (
+    SELECT event_id, event_time, upper(action) AS action, upper(grantee_role) AS grantee_role, privilege, granted_on, scope,
+           database_name, schema_name, CASE WHEN granted_on = 'ROLE' THEN upper(object_name) ELSE object_name END AS object_name
+    FROM grant_events),
+grants AS (
+    SELECT grantee_role, privilege, granted_on, scope, database_name, schema_name, object_name, arg_max(event_time, event_id) AS granted_at
+    FROM events GROUP BY ALL HAVING arg_max(action, event_id) = 'GRANT'),
+roles AS (
+    SELECT grantee_role AS role FROM events UNION SELECT object_name FROM events WHERE granted_on = 'ROLE' AND object_name IS NOT NULL),
+edges AS (
+    SELECT grantee_role AS role, object_name AS inherits FROM grants WHERE granted_on = 'ROLE'
+    UNION SELECT role, 'PUBLIC' FROM roles WHERE role <> 'PUBLIC'),
+paths AS (
+    SELECT role, role AS inherited_role, 0 AS depth FROM roles
+    UNION SELECT p.role, e.inherits, p.depth + 1 FROM paths p JOIN edges e ON p.inherited_role = e.role
+    WHERE p.depth < (SELECT count(*) FROM roles) AND e.inherits IS NOT NULL),
+closure AS (SELECT role, inherited_role, min(depth) AS depth FROM paths GROUP BY ALL),
+objects AS (
+    SELECT table_catalog AS database_name, table_schema AS schema_name, table_name AS object_name,
+           CASE table_type WHEN 'BASE TABLE' THEN 'TABLE' ELSE 'VIEW' END AS kind, min(created) AS created
+    FROM catalog_columns WHERE deleted IS NULL AND table_type IN ('BASE TABLE', 'VIEW') GROUP BY ALL),
+covered AS (
+    SELECT g.scope, g.grantee_role, g.privilege, g.granted_on, g.database_name, o.schema_name, o.object_name, min(g.granted_at) AS granted_at
+    FROM grants g JOIN objects o ON o.database_name = g.database_name AND o.kind = g.granted_on AND coalesce(g.schema_name, o.schema_name) = o.schema_name
+    WHERE (g.scope = 'ALL' AND o.created <= g.granted_at) OR (g.scope = 'FUTURE' AND o.created > g.granted_at) GROUP BY ALL),
+direct AS (
+    SELECT grantee_role, privilege, granted_on, database_name, schema_name, object_name FROM grants WHERE scope = 'OBJECT' AND granted_on <> 'ROLE'
+    UNION SELECT grantee_role, privilege, granted_on, database_name, schema_name, object_name FROM covered),
+effective AS (
+    SELECT DISTINCT c.role, d.privilege, d.granted_on, d.database_name, d.schema_name, d.object_name, c.inherited_role AS via_role
+    FROM closure c JOIN direct d ON d.grantee_role = c.inherited_role)
+"""
+CURRENT_GRANTS_SQL = ENTITLEMENT_TABLES_SQL + "SELECT * FROM grants"
+ROLE_CLOSURE_SQL = ENTITLEMENT_TABLES_SQL + "SELECT * FROM closure"
+ROLE_HOLDERS_SQL = ENTITLEMENT_TABLES_SQL + "SELECT role AS holder_role, depth FROM closure WHERE inherited_role = 'DATA_ANALYST' AND role <> 'DATA_ANALYST'"
+EXPAND_GRANTS_SQL = ENTITLEMENT_TABLES_SQL + "SELECT * EXCLUDE (scope) FROM covered WHERE scope = 'ALL'"
+EXPAND_FUTURE_GRANTS_SQL = ENTITLEMENT_TABLES_SQL + "SELECT * EXCLUDE (scope) FROM covered WHERE scope = 'FUTURE'"
+EFFECTIVE_PRIVILEGES_SQL = ENTITLEMENT_TABLES_SQL + "SELECT * FROM effective"
+PUBLIC_GRANTS_SQL = ENTITLEMENT_TABLES_SQL + "SELECT * FROM grants WHERE grantee_role = 'PUBLIC'"
+OVERPRIVILEGED_ROLES_SQL = ENTITLEMENT_TABLES_SQL + """
+SELECT row_number() OVER (ORDER BY count(*) DESC, grantee_role) AS rank, grantee_role, count(*) AS grants, count(DISTINCT granted_on) AS kinds
+FROM grants WHERE granted_on <> 'ROLE' GROUP BY grantee_role ORDER BY rank LIMIT 10
+"""
+ACTIVE_ROLES_SQL = ENTITLEMENT_TABLES_SQL + """
+SELECT s.user_name, s.primary_role, list_sort(list(DISTINCT coalesce(c.inherited_role, s.primary_role))) AS active_roles
+FROM (SELECT DISTINCT user_name, upper(role_name) AS primary_role FROM query_log) s LEFT JOIN closure c ON c.role = s.primary_role GROUP BY ALL
+"""
+ACCESS_DECISIONS_SQL = ENTITLEMENT_TABLES_SQL + """
+, requests AS (
+    SELECT query_id, upper(role_name) AS role_name, CASE query_type WHEN 'COPY' THEN 'INSERT' ELSE query_type END AS privilege,
+           database_name, schema_name, object_name
+    FROM query_log WHERE query_type IN ('SELECT', 'INSERT', 'COPY', 'DELETE') AND database_name || schema_name || object_name IS NOT NULL),
+decided AS (
+    SELECT query_id, role_name, privilege, CASE
+        WHEN (role_name, database_name) NOT IN (SELECT (role, object_name) FROM effective
+            WHERE privilege = 'USAGE' AND granted_on = 'DATABASE' AND object_name IS NOT NULL) THEN 'NO_DATABASE_USAGE'
+        WHEN (role_name, database_name, schema_name) NOT IN (SELECT (role, database_name, object_name) FROM effective
+            WHERE privilege = 'USAGE' AND granted_on = 'SCHEMA' AND database_name || object_name IS NOT NULL) THEN 'NO_SCHEMA_USAGE'
+        WHEN NOT EXISTS (FROM effective e WHERE e.role = r.role_name AND e.granted_on IN ('TABLE', 'VIEW') AND e.privilege IN (r.privilege, 'OWNERSHIP')
+            AND e.database_name = r.database_name AND e.schema_name = r.schema_name AND e.object_name = r.object_name) THEN 'NO_OBJECT_PRIVILEGE'
+        ELSE 'OK' END AS reason FROM requests r)
+SELECT query_id, role_name, privilege, reason = 'OK' AS allowed, reason FROM decided
+"""

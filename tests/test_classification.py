@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
+from conftest import assert_same_rows
 from custodia.operators import classify as cl
 from custodia.plans import classification as plan
 
@@ -62,3 +64,44 @@ def test_personnel_classification_matches_brute_force(spark, small, job, profile
         assert (cat, cov) == expected[col], col
     detected = {c for c, (cat, _) in expected.items() if cat is not None}
     assert detected <= set(got)
+
+
+@pytest.mark.parametrize("job,sql", [(plan.rule_matches, plan.RULE_MATCHES_SQL), (plan.classify_custom_rules, plan.CLASSIFY_CUSTOM_RULES_SQL),
+                                     (plan.classification_backlog, plan.CLASSIFICATION_BACKLOG_SQL)])
+def test_matches_reference_sql(spark, small, job, sql):
+    assert_same_rows(job(spark, small), small, sql, ["personnel", "catalog_columns"])
+
+
+def test_profiles_compared(spark, small):
+    before, after = (brute_classify(pq.read_table(f"{small}/personnel.parquet"), p) for p in (cl.BASIC_PROFILE, cl.FRENCH_PROFILE))
+    expected = set()
+    for c in before:
+        b, a = before[c][0], after[c][0]
+        if b or a:
+            expected.add((c, b, a, "ADDED" if not b else "REMOVED" if not a else "SAME" if a == b else "CHANGED"))
+    assert set(map(tuple, plan.compare_profiles(spark, small).collect())) == expected
+
+
+def test_every_business_table_is_classified(spark, small):
+    got = {(r.table_name, r.column_name): r.semantic_category for r in plan.classify_tables(spark, small).collect()}
+    expected = {}
+    for table in ("personnel", "entreprises", "personnes", "factures", "access_logs", "transcripts"):
+        found = brute_classify(pq.read_table(f"{small}/{table}.parquet"), cl.FRENCH_PROFILE)
+        expected |= {(table, c): category for c, (category, _) in found.items() if category}
+    assert got == expected
+
+
+def test_samples_are_classified_like_their_rows(spark, small):
+    people = spark.read.parquet(f"{small}/personnel.parquet")
+    first, again = (cl.sample_rows(people, 200, ["employe_id"]) for _ in range(2))
+    assert first.distinct().count() == 200 and first.exceptAll(again).isEmpty()
+    whole = set(plan.classify_columns_builtin(spark, small).collect())
+    assert set(plan.classify_sampled(spark, small, n=people.count()).collect()) == whole
+
+
+def test_tables_come_back_when_their_classification_has_expired(spark, small):
+    due = plan.classification_backlog(spark, small)
+    first, second = due.orderBy("database_name", "schema_name", "object_name").limit(2).collect()
+    runs = spark.createDataFrame([(*first[:3], dt.datetime(2026, 12, 20)), (*second[:3], dt.datetime(2026, 11, 20))],
+                                 "database_name string, schema_name string, object_name string, classified_at timestamp_ntz")
+    assert set(due.collect()) - set(plan.classification_backlog(spark, small, runs).collect()) == {first}
