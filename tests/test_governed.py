@@ -10,10 +10,13 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from custodia.plans import entitlements, governed, landing
+from custodia.plans import ai_governance, entitlements, governed, landing, text
 
 ADMIN, ANALYST, ENGINEER = "SECURITY_ADMIN", "DATA_ANALYST", "DATA_ENGINEER"
 DEPARTMENTS = {ANALYST: ("Commercial", "Marketing", "Communication"), ENGINEER: ("Informatique", "Recherche & Développement", "Production")}
+SECTORS = {ANALYST: ("Banque & Finance", "Assurance", "Conseil"), ENGINEER: ("Technologie", "Télécommunications", "Industrie")}
+SECTORS["GLOBAL_VIEWER"] = (*SECTORS[ANALYST], *SECTORS[ENGINEER], "Santé", "Luxe", "Distribution")
+READERS = (ADMIN, ANALYST, ENGINEER, "GLOBAL_VIEWER")
 MASKS = {"email_pro": lambda v: "****@" + v.rsplit("@", 1)[1] if "@" in v else v, "iban": lambda v: v[:4] + "****" + v[-4:]}
 MASKS |= dict.fromkeys(("telephone_pro", "telephone_perso"), lambda v: v[:6] + " ** ** " + v[-5:])
 MASKS |= dict.fromkeys(("nir", "numero_passeport", "permis_conduire"), lambda v: hashlib.sha256(v.encode()).hexdigest())
@@ -102,3 +105,50 @@ def test_payroll_adds_what_each_role_reads(spark, folder, active):
                         values.append(v if ADMIN in active[role] else (v / 1000).quantize(Decimal(1), "ROUND_HALF_UP") * 1000)
     expected = {k: (len(ids), *(sum(v) if v else None for v in values)) for k, (ids, *values) in pay.items()}
     assert {tuple(r)[:3]: tuple(r)[3:] for r in governed.governed_payroll_report(spark, folder).collect()} == expected
+
+
+def test_rows_that_each_role_sees(spark, folder, active):
+    people, companies = read(folder, "personnel"), read(folder, "entreprises")
+    expected_people, expected_companies, expected_summary = Counter(), Counter(), set()
+    for role in (*READERS, "SYSADMIN"):
+        staff = [row for row in people if visible(row, active[role])]
+        clients = [row for row in companies if ADMIN in active[role] or row["secteur_activite"] in SECTORS.get(role, ())]
+        expected_people.update((role, row["employe_id"], row["departement"]) for row in staff)
+        sectors = {row["secteur_activite"] for row in clients} - {None}
+        expected_companies.update((role, row["entreprise_id"], row["raison_sociale"], row["secteur_activite"], len(clients), len(sectors)) for row in clients)
+        departments = {row["departement"] for row in staff} - {None}
+        expected_summary |= {("personnel", role, len(staff), len(departments), ", ".join(sorted(departments))),
+                             ("entreprises", role, len(clients), len(sectors), ", ".join(sorted(sectors)))}
+    assert Counter(map(tuple, governed.personnel_rows_by_role(spark, folder).collect())) == expected_people
+    assert Counter(map(tuple, governed.governed_companies_by_sector(spark, folder).collect())) == expected_companies
+    assert set(map(tuple, governed.visibility_by_role(spark, folder).collect())) == expected_summary
+
+
+def test_barred_columns_are_refused_also_through_a_star(spark, folder, active):
+    barred = {"personnel": (("nir", "numero_passeport"), {ADMIN}), "access_logs": (("payload",), {ADMIN, ENGINEER})}
+    expected = {(role, table, c, bool(active[role] & allowed) or c not in (*columns, "*"))
+                for role in READERS for table, (columns, allowed) in barred.items()
+                for c in (*pq.read_schema(f"{folder}/{table}.parquet").names, "*")}
+    assert set(map(tuple, governed.projection_check(spark, folder).collect())) == expected
+
+
+def test_prompts_hold_only_what_the_role_reads(spark, folder, active):
+    expected = Counter()
+    for role in (ADMIN, ANALYST, ENGINEER):
+        rows = [masked(row, active[role]) for row in read(folder, "personnel") if visible(row, active[role])]
+        for r in rows:
+            parts = [r[c] for c in ("prenom", "nom", "poste", "departement", "iban", "permis_conduire")]
+            prompt = None if None in parts else "Rédige une fiche pour {} {} ({}, {}), IBAN {}, permis {}.".format(*parts)
+            expected[role, r["employe_id"], prompt] += 1
+        expected[role, None, f"Nombre d'employés visibles : {len(rows)}"] += 1
+    assert Counter(map(tuple, ai_governance.build_prompts(spark, folder).collect())) == expected
+
+
+def test_transcripts_are_clear_only_for_admin_and_engineer(spark, folder, active):
+    redacted = Counter(map(tuple, text.redact_text(spark, folder).collect()))
+    clear = Counter((r["ticket_id"], r["transcription"]) for r in read(folder, "transcripts"))
+    expected = Counter()
+    for role in READERS:
+        shown = clear if active[role] & {ADMIN, ENGINEER} else redacted
+        expected.update({(role, *row): n for row, n in shown.items()})
+    assert Counter(map(tuple, text.transcripts_masked_by_role(spark, folder).collect())) == expected
