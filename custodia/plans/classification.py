@@ -149,8 +149,11 @@ def merge_tags(spark: SparkSession, folder: str) -> DataFrame:
     return Estate(spark, folder).tags
 
 
-def rejected_tag_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return Estate(spark, folder).checked_updates[1]
+def rejected_tag_updates(spark: SparkSession, folder: str, tag_updates=sc.MANUAL_TAG_UPDATES) -> DataFrame:
+    """Refused manual tags with the reason and the value that the column keeps instead, if any."""
+    est = Estate(spark, folder, tag_updates=tag_updates)
+    kept = est.tags.select("table_name", "column_name", "tag", F.col("value").alias("kept_value"))
+    return est.checked_updates[1].join(kept, ["table_name", "column_name", "tag"], "left")
 
 
 def tag_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,3 +105,10 @@ def test_tables_come_back_when_their_classification_has_expired(spark, small):
     runs = spark.createDataFrame([(*first[:3], dt.datetime(2026, 12, 20)), (*second[:3], dt.datetime(2026, 11, 20))],
                                  "database_name string, schema_name string, object_name string, classified_at timestamp_ntz")
     assert set(due.collect()) - set(plan.classification_backlog(spark, small, runs).collect()) == {first}
+
+
+def test_refused_tags_name_the_value_that_stays(spark, tiny):
+    updates = [("factures", "montant_ht", "SENSIBILITE", "INTERNE"), ("factures", "montant_ht", "SENSIBILITE", "SECRET"),
+               ("personnel", "poste", "SENSIBILITE", "SECRET")]
+    refused = {(r.table_name, r.column_name, r.value, r.seq, r.reason, r.kept_value) for r in plan.rejected_tag_updates(spark, tiny, updates).collect()}
+    assert refused == {("factures", "montant_ht", "SECRET", 2, "value not allowed", "INTERNE"), ("personnel", "poste", "SECRET", 3, "value not allowed", None)}
