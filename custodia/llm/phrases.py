@@ -193,7 +193,8 @@ def replace_by_ids(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np
 def _word_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word and its text's language, with 0 between pieces and after each text; and where texts end."""
     names = batch.column(0).dictionary_encode()
-    code = np.array([x[0] if len(x) else 0 for x in Words(names.dictionary, fold=False, separators=b"")], np.uint64)
+    # Spread once more, or the word "de" of language "es" would have the key of the word "es" of language "de".
+    code = mix(np.array([x[0] if len(x) else 0 for x in Words(names.dictionary, fold=False, separators=b"")], np.uint64) ^ _MULTIPLY)
     found = Words(batch.column(1), separators=b" \t" + BREAKS)
     text = np.repeat(np.arange(len(found)), np.diff(found.bounds))
     keys = mix(found.hashes ^ code[names.indices.to_numpy()][text]) if len(text) else found.hashes

@@ -49,6 +49,12 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, table_keys):
     assert sorted(tuple(x) for x in got.collect()) == brute_phrases(docs, 3, 40)
 
 
+def test_words_that_name_a_language_are_words_like_others(spark):
+    docs = [(text, lang) for lang in ("en", "fr", "de", None) for text in ["en fr de und", "fr fr en de"] * 3 + ["de en"] * 2]
+    got = phrases.mine_phrases(spark.createDataFrame([(i, t, lang, "") for i, (t, lang) in enumerate(docs)], DOCS), 3)
+    assert sorted(tuple(x) for x in got.collect()) == brute_phrases(docs, 3, 2000)
+
+
 def test_empty_table_has_no_phrases(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], DOCS)).count() == 0
 
