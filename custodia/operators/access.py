@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from custodia.storage import cut_lineage
+from custodia.operators.reach import reach
 
 GRANT_KEY = ["grantee_role", "privilege", "granted_on", "scope", "database_name", "schema_name", "object_name"]
 PRIVILEGE_COLUMNS = ["role", "privilege", "granted_on", "database_name", "schema_name", "object_name", "via_role"]
@@ -83,44 +83,14 @@ def known_roles(grant_events: DataFrame) -> DataFrame:
 def role_closure(roles: DataFrame, edges: DataFrame, public_role: str | None = PUBLIC_ROLE) -> DataFrame:
     """Transitive closure of role inheritance with the least number of steps.
 
-    Breadth-first: each round joins the newest pairs (the frontier) to the
-    edges and keeps only pairs not seen before (``left_anti``), so a cycle
-    ends the search instead of looping. Each round is checkpointed so that
-    the plan does not grow with the depth of the graph. Every role has
-    itself at depth 0, and every role other than ``public_role`` inherits
-    ``public_role`` at depth 1 unless it reaches it sooner.
+    Each pair appears once, cycles or not. Every role has itself at depth 0,
+    and every role other than ``public_role`` inherits that one at depth 1.
     """
-    roles = roles.select("role").distinct()
-    all_edges = edges.select("role", "inherits")
+    steps = edges.select(F.col("role").alias("node"), F.col("inherits").alias("next"))
+    nodes = roles.select(F.col("role").alias("node"))
     if public_role is not None:
-        all_edges = all_edges.union(
-            roles.where(F.col("role") != public_role).select("role", F.lit(public_role).alias("inherits"))
-        )
-    all_edges = cut_lineage(all_edges.distinct(), "role_closure")
-
-    # ``known`` is the union of the stored rounds: each round is written once
-    # and read back, so the plan stays a union of Parquet scans.
-    known = cut_lineage(
-        roles.select("role", F.col("role").alias("inherited_role"), F.lit(0).alias("depth")),
-        "role_closure")
-    frontier = known
-    depth = 0
-    while True:
-        depth += 1
-        step = (
-            frontier.alias("f")
-            .join(all_edges.alias("e"), F.col("f.inherited_role") == F.col("e.role"))
-            .select(F.col("f.role").alias("role"), F.col("e.inherits").alias("inherited_role"))
-            .distinct()
-            .join(known.select("role", "inherited_role"), ["role", "inherited_role"], "left_anti")
-            .select("role", "inherited_role", F.lit(depth).alias("depth"))
-        )
-        step = cut_lineage(step, "role_closure")
-        if step.isEmpty():
-            break
-        known = known.union(step)
-        frontier = step
-    return known
+        steps = steps.union(nodes.where(F.col("node") != public_role).select("node", F.lit(public_role)))
+    return reach(steps, nodes).select(F.col("node").alias("role"), F.col("reached").alias("inherited_role"), "depth")
 
 
 def closure_from_events(grant_events: DataFrame, grants: DataFrame | None = None) -> DataFrame:
