@@ -190,10 +190,15 @@ def direct_privileges(grants: DataFrame, expanded: DataFrame, expanded_future: D
 
 
 def effective_privileges(direct: DataFrame, closure: DataFrame) -> DataFrame:
-    """Every privilege a role holds directly or through a role it inherits."""
-    c = closure.select("role", F.col("inherited_role").alias("via_role"))
-    d = direct.withColumnRenamed("grantee_role", "via_role")
-    return c.join(d, "via_role").select(*PRIVILEGE_COLUMNS).distinct()
+    """Every privilege a role holds directly or through a role it inherits.
+
+    ``closure`` holds each pair once, as ``role_closure`` makes it, so distinct
+    direct privileges are enough for distinct rows. Its pairs take little room
+    in files and much in memory: they are merged, never broadcast.
+    """
+    c = closure.select("role", F.col("inherited_role").alias("via_role")).hint("merge")
+    d = direct.withColumnRenamed("grantee_role", "via_role").select(*PRIVILEGE_COLUMNS[1:]).distinct()
+    return d.join(c, "via_role").select(*PRIVILEGE_COLUMNS)
 
 
 def public_grants(grants: DataFrame) -> DataFrame:
