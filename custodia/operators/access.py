@@ -285,13 +285,15 @@ def role_contexts(closure: DataFrame, roles) -> dict[str, frozenset]:
 def unused_privileges(direct: DataFrame, requests: DataFrame, closure: DataFrame, privileges=("SELECT", "INSERT", "DELETE")) -> DataFrame:
     """Table and view privileges that no request needed, with the number of other roles that inherit the holder.
 
-    A request may use the privilege of every role that its own role inherits, so
-    each distinct request is spread over those roles and taken off what is held.
+    A request may use the privilege of every role that its own role inherits. It
+    is first matched with the holders of what it asked for, which are few, and
+    these with the closure, so requests are not spread over all inherited roles.
     """
     key = ["role", "privilege", "database_name", "schema_name", "object_name"]
     held = direct.withColumnRenamed("grantee_role", "role").where(F.col("granted_on").isin("TABLE", "VIEW") & F.col("privilege").isin(*privileges))
     asked = requests.select(F.col("role_name").alias("asking"), *key[1:]).distinct()
-    used = asked.join(closure.select(F.col("role").alias("asking"), F.col("inherited_role").alias("role")), "asking").select(*key).distinct()
+    inherited = closure.select(F.col("role").alias("asking"), F.col("inherited_role").alias("role")).hint("merge")
+    used = held.select(*key).join(asked, key[1:]).join(inherited, ["asking", "role"], "left_semi").select(*key).distinct()
     heirs = closure.where("role <> inherited_role").groupBy(F.col("inherited_role").alias("role")).agg(F.count(F.lit(1)).alias("inheriting_roles"))
     return held.distinct().join(used, key, "left_anti").join(heirs, "role", "left").select(
         "role", "privilege", "granted_on", "database_name", "schema_name", "object_name", F.coalesce("inheriting_roles", F.lit(0)).alias("inheriting_roles"))
