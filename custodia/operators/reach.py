@@ -7,7 +7,7 @@ one row holds what a node reaches among up to 32,768 others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -32,31 +32,34 @@ def _number(nodes: DataFrame) -> DataFrame:
     return placed.select("node", (F.col("group") + groups * F.floor(F.col("at") / BITS)).cast("int").alias("part"), (F.col("at") % BITS).alias("place"))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+def _bit_tasks() -> tuple[Callable, Callable]:
+    """The functions for ``mapInArrow``; made here, they travel whole, so executors need no copy of this module."""
 
+    def matrix(column: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
-def _keep_new(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the ``known`` bits off ``new`` (null if none is left) and add the others to ``known``."""
-    for whole in batches:
-        for start in range(0, len(whole), _ROWS):
-            batch = whole.slice(start, _ROWS)
-            known = _matrix(batch["known"])
-            new = _matrix(batch["new"]) & ~known
-            bits = [row.tobytes() if any_new else None for row, any_new in zip(new, new.any(axis=1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["part"], pa.array(bits, pa.binary()), pa.array([row.tobytes() for row in known | new], pa.binary())],
-                ["node", "part", "new", "known"])
+    def keep_new(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take the ``known`` bits off ``new`` (null if none is left) and add the others to ``known``."""
+        for whole in batches:
+            for start in range(0, len(whole), _ROWS):
+                batch = whole.slice(start, _ROWS)
+                known = matrix(batch["known"])
+                new = matrix(batch["new"]) & ~known
+                bits = [row.tobytes() if any_new else None for row, any_new in zip(new, new.any(axis=1))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["node"], batch["part"], pa.array(bits, pa.binary()), pa.array([row.tobytes() for row in known | new], pa.binary())],
+                    ["node", "part", "new", "known"])
 
+    def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), _ROWS):
+                batch = whole.slice(start, _ROWS)
+                row, place = np.nonzero(np.unpackbits(matrix(batch["new"]), axis=1, bitorder="little"))
+                ends = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
+                places = pa.ListArray.from_arrays(pa.array(ends), pa.array(place.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch["node"], batch["part"], batch["depth"], places], ["node", "part", "depth", "places"])
 
-def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for start in range(0, len(whole), _ROWS):
-            batch = whole.slice(start, _ROWS)
-            row, place = np.nonzero(np.unpackbits(_matrix(batch["new"]), axis=1, bitorder="little"))
-            ends = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
-            places = pa.ListArray.from_arrays(pa.array(ends), pa.array(place.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch["node"], batch["part"], batch["depth"], places], ["node", "part", "depth", "places"])
+    return keep_new, list_places
 
 
 def reach(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -66,6 +69,7 @@ def reach(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     node lies one step less from one of its neighbours, so each round passes on
     only what the last one found, and a cycle ends the search.
     """
+    keep_new, list_places = _bit_tasks()
     edges = cut_lineage(edges.where("node is not null and next is not null").distinct(), "reach")
     nodes = cut_lineage(nodes.select("node").where("node is not null").distinct(), "reach")
     numbered = cut_lineage(_number(nodes.union(edges.select("node")).union(edges.select("next")).distinct()), "reach")
@@ -78,10 +82,10 @@ def reach(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         passed_on = newest.withColumnRenamed("node", "next").join(steps, "next").select("node", "part", "new", none.alias("known"))
         state = rounds[-1].select("node", "part", none.alias("new"), "known")
         met = passed_on.union(state).groupBy("node", "part").agg(F.bitmap_or_agg("new").alias("new"), F.bitmap_or_agg("known").alias("known"))
-        rounds.append(cut_lineage(met.mapInArrow(_keep_new, "node string, part int, new binary, known binary"), "reach"))
+        rounds.append(cut_lineage(met.mapInArrow(keep_new, "node string, part int, new binary, known binary"), "reach"))
     found = reduce(DataFrame.union, (r.where("new is not null").select("node", "part", F.lit(depth).alias("depth"), "new") for depth, r in enumerate(rounds)))
     found = found.join(nodes, "node", "left_semi")
     tasks = 1 + (found.agg(F.sum(F.bitmap_count("new"))).first()[0] or 0) // _PAIRS
-    places = found.repartition(tasks, "node").mapInArrow(_list_places, "node string, part int, depth int, places array<int>")
+    places = found.repartition(tasks, "node").mapInArrow(list_places, "node string, part int, depth int, places array<int>")
     names = numbered.withColumnRenamed("node", "reached")
     return places.select("node", "part", "depth", F.explode("places").alias("place")).join(names, ["part", "place"]).select("node", "reached", "depth")
