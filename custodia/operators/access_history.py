@@ -22,16 +22,21 @@ def _no_end(table: DataFrame, column: str) -> Column:
     return F.lit("9999-12-31 23:59:59.999999").cast(table.schema[column].dataType)
 
 
-def merge_spans(spans: DataFrame, key: list[str]) -> DataFrame:
-    """The longest unbroken spans of each key: those that touch or overlap become one."""
+def merge_spans(spans: DataFrame, key: list[str], known: str | None = None) -> DataFrame:
+    """The longest unbroken spans of each key: those that touch or overlap become one.
+
+    ``known`` names a column that is true for spans merged before; ``changed``
+    then tells which of the merged spans are none of these.
+    """
     by_start = Window.partitionBy(*key).orderBy("valid_from")
     no_end = _no_end(spans, "valid_to")
     before = F.max("_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (spans.select(*key, "valid_from", F.coalesce("valid_to", no_end).alias("_end"))
+    same = F.expr(f"count_if({known}) = 1 and min(if({known}, valid_from, null)) = min(valid_from) and max(if({known}, _end, null)) = max(_end)") if known else None
+    return (spans.select(*key, *([known] if known else []), "valid_from", F.coalesce("valid_to", no_end).alias("_end"))
             .withColumn("_starts", F.when(F.col("valid_from") <= before, 0).otherwise(1))
             .withColumn("_span", F.sum("_starts").over(by_start))
-            .groupBy(*key, "_span").agg(F.min("valid_from").alias("valid_from"), F.max("_end").alias("_end"))
-            .select(*key, "valid_from", F.nullif("_end", no_end).alias("valid_to")))
+            .groupBy(*key, "_span").agg(F.min("valid_from").alias("_from"), F.max("_end").alias("_to"), *([(~same).alias("changed")] if known else []))
+            .select(*key, F.col("_from").alias("valid_from"), F.nullif("_to", no_end).alias("valid_to"), *(["changed"] if known else [])))
 
 
 def meet(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
@@ -75,8 +80,9 @@ def object_spans(catalog_columns: DataFrame) -> DataFrame:
 def closure_spans(grant_events: DataFrame, held: DataFrame) -> DataFrame:
     """When each role inherited which role, itself and PUBLIC included, from the time it is first named.
 
-    Each round follows the spans that the last one changed by all those known,
-    so the paths covered double in length. Spans only grow, so cycles end the search.
+    Each round follows the spans that the last one changed by one more role grant.
+    A role is granted few others and inherits many, so this meets far fewer spans
+    than following them by all that is inherited. Spans only grow, so cycles end the search.
     """
     events = normalise_grant_events(grant_events)
     named = events.select(F.col("grantee_role").alias("role"), "event_time").union(
@@ -86,12 +92,14 @@ def closure_spans(grant_events: DataFrame, held: DataFrame) -> DataFrame:
     pair, span = ["role", "via_role"], ["valid_from", "valid_to"]
     granted = held.where("granted_on = 'ROLE' and object_name is not null").select("grantee_role", "object_name", *span)
     always = roles.select("role", F.explode(F.array("role", F.lit(PUBLIC_ROLE))).alias("via_role"), *span)
+    # PUBLIC needs no further step: a role has it from the start.
+    onward = cut_lineage(granted.toDF("via_role", "next_role", *span), "role_spans")
     known = changed = cut_lineage(merge_spans(always.union(granted), pair), "role_spans")
     while not changed.isEmpty():
-        onward = known.select(F.col("role").alias("via_role"), F.col("via_role").alias("next_role"), *span)
-        further = meet(changed, onward, ["via_role"]).select("role", F.col("next_role").alias("via_role"), *span)
-        grown = cut_lineage(merge_spans(known.union(further), pair), "role_spans")
-        known, changed = grown, grown.subtract(known)
+        further = meet(changed.where("role <> via_role"), onward, ["via_role"]).select("role", F.col("next_role").alias("via_role"), *span)
+        both = known.withColumn("known", F.lit(True)).union(further.withColumn("known", F.lit(False)))
+        grown = cut_lineage(merge_spans(both, pair, "known"), "role_spans")
+        known, changed = grown.drop("changed"), grown.where("changed").drop("changed")
     return known
 
 

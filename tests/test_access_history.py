@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from custodia.operators import access_history
 from custodia.operators.access_history import read_access_periods
 
 ROLES = ["A", "b", "B", "C", "D", "PUBLIC"]
@@ -94,3 +95,14 @@ def test_periods_equal_asking_every_instant(spark):
 
 def test_empty_history_gives_no_periods(spark):
     assert read_access_periods(spark.createDataFrame([], EVENTS), spark.createDataFrame([], COLUMNS)).isEmpty()
+
+
+def test_inherited_roles_are_followed_by_role_grants_only(spark, monkeypatch):
+    """In a made-up ring all roles inherit each other; no round may meet the spans with all those pairs."""
+    ring = [f"R{i}" for i in range(6)]
+    events = spark.createDataFrame([(i, at(i), "GRANT", "USAGE", "ROLE", "OBJECT", None, None, ring[i - 1], r) for i, r in enumerate(ring)], EVENTS)
+    met, meet = [], access_history.meet
+    monkeypatch.setattr(access_history, "meet", lambda left, right, on: met.append(right.count()) or meet(left, right, on))
+    spans = access_history.closure_spans(events, access_history.grant_spans(events)).collect()
+    assert {(s["role"], s["via_role"]) for s in spans} == {(a, b) for a in ring for b in [*ring, "PUBLIC"]}
+    assert max(met) == len(ring)
