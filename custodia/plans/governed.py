@@ -183,7 +183,9 @@ def governed_payroll_report(spark: SparkSession, folder: str) -> DataFrame:
     slips = payslips(spark, folder).withColumns({c: F.col(c).cast(wide) for _, c, _, _ in SALARY_TAGS})
     resolved = resolve_policies(tags, column_families(spark, {"payslips": slips}), *bindings_frame(spark, TAG_BINDINGS, DIRECT_BINDINGS))
     masks = {r["column_name"]: _policy_mask(r["policy"], None, wide) for r in resolved.collect()}
-    paid = slips.join(read_table(spark, folder, "personnel").select("employe_id", "departement"), "employe_id")
+    # Two columns of the employee table look small by their file size; they are merged, never broadcast.
+    staff = read_table(spark, folder, "personnel").select("employe_id", "departement").hint("merge")
+    paid = slips.join(staff, "employe_id")
     rows = pol.governed_read(paid, Entitlements(spark, folder).contexts(sc.CORE_ROLES), ["departement", "mois", "employe_id", *masks], masks, sc.DEPARTMENT_POLICY)
     return rows.groupBy("role", "departement", "mois").agg(
         F.count_distinct("employe_id").alias("employees"), F.sum("salaire_brut").cast(wide).alias("gross_pay"), F.sum("salaire_net").cast(wide).alias("net_pay"))

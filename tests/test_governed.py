@@ -107,6 +107,12 @@ def test_payroll_adds_what_each_role_reads(spark, folder, active):
     assert {tuple(r)[:3]: tuple(r)[3:] for r in governed.governed_payroll_report(spark, folder).collect()} == expected
 
 
+def test_payroll_never_broadcasts_the_employees(spark, folder, capsys):
+    governed.governed_payroll_report(spark, folder).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [employe_id" in plan and "Broadcast" not in plan
+
+
 def test_rows_that_each_role_sees(spark, folder, active):
     people, companies = read(folder, "personnel"), read(folder, "entreprises")
     expected_people, expected_companies, expected_summary = Counter(), Counter(), set()
