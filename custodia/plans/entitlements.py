@@ -35,8 +35,12 @@ class Entitlements:
 
     @cached_property
     def closure(self) -> DataFrame:
-        """Shared by all jobs of a session, as nearly all of them need it."""
-        return storage.stored_once(self.grant_events, "role_closure", lambda: access.closure_from_events(self.grant_events, self.grants))
+        """Shared by all jobs of a session, as nearly all of them need it.
+
+        Its pairs take little room in files and much in memory: joins merge them and never broadcast them.
+        """
+        stored = storage.stored_once(self.grant_events, "role_closure", lambda: access.closure_from_events(self.grant_events, self.grants))
+        return stored.hint("merge")
 
     @cached_property
     def objects(self) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from custodia.plans import ai_governance, entitlements, governed, landing, text
+from custodia.plans import ai_governance, classification, entitlements, governed, landing, text
 
 ADMIN, ANALYST, ENGINEER = "SECURITY_ADMIN", "DATA_ANALYST", "DATA_ENGINEER"
 DEPARTMENTS = {ANALYST: ("Commercial", "Marketing", "Communication"), ENGINEER: ("Informatique", "Recherche & Développement", "Production")}
@@ -81,6 +82,13 @@ def test_access_decisions(spark, folder):
     assert Counter(tuple(r) for r in entitlements.access_decisions(spark, folder).collect()) == expected
 
 
+@pytest.mark.parametrize("query", [classification.clear_text_exposure, entitlements.access_decisions])
+def test_inherited_roles_are_never_broadcast(spark, folder, capsys, query):
+    query(spark, folder).explain()
+    joins = re.findall(r"(\w+) \[role_name#\d+\], \[role_name#\d+\]", capsys.readouterr().out)
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_people_singled_out(spark, folder, active):
     people = {tuple(v for c, v in row.items() if c != "employe_id"): row for row in read(folder, "personnel")}.values()
     got = {(r.role, r.traits): tuple(r)[2:] for r in governed.reidentification_risk(spark, folder).collect()}
