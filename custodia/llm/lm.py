@@ -38,9 +38,12 @@ STEPS = 800
 STEP_WINDOWS = 64
 FREQUENT_WORDS = 1 << 17
 _END_WORD = np.uint64(0x656E64)
-_BATCH_WINDOWS = 256
+_BATCH_WINDOWS = 64
 _BATCH_TOKENS = 500_000
 _BATCH_TEXTS = 500 * ROUNDS
+_SCALE = np.float32(WIDTH**-0.5)
+_BEFORE = np.tri(WINDOW, dtype=np.float32)
+_ONES = np.ones(CLASSES, np.float32)
 
 
 def _neighbours(n: np.ndarray) -> np.ndarray:
@@ -74,6 +77,17 @@ def _classes(n: np.ndarray, traits: np.ndarray) -> np.ndarray:
     return out
 
 
+def _sums(rows: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each class; they are sorted by it."""
+    out = np.zeros((CLASSES, rows.shape[1]), np.float32)
+    ones = np.ones(len(rows), np.float32)
+    ends = np.searchsorted(group, np.arange(CLASSES + 1)).tolist()
+    for k, (a, b) in enumerate(zip(ends, ends[1:])):
+        if a < b:
+            np.matmul(ones[a:b], rows[a:b], out=out[k])
+    return out
+
+
 @dataclass
 class AttentionModel:
     """``weights`` by name; ``group`` and ``share`` hold the class and log share of each subword id."""
@@ -84,45 +98,52 @@ class AttentionModel:
     end: int
 
     def attend(self, x: np.ndarray) -> dict[str, np.ndarray]:
-        """What masked self-attention makes of each place of a batch of windows."""
+        """What masked self-attention makes of each place of a batch of windows; ``a`` adds up to ``total``."""
         w = self.weights
-        e = w["embed"][x] + w["place"]
-        q, k, v = e @ w["query"], e @ w["key"], e @ w["value"]
+        e = w["embed"][x]
+        e += w["place"]
+        flat = e.reshape(-1, WIDTH)
+        q, k, v = ((flat @ m).reshape(e.shape) for m in (w["query"] * _SCALE, w["key"], w["value"]))
         a = q @ k.transpose(0, 2, 1)
-        a *= np.float32(WIDTH**-0.5)
         np.exp(np.minimum(a, 60, out=a), out=a)
-        a *= np.tri(WINDOW, dtype=np.float32)
-        a /= a.sum(-1, keepdims=True) + np.float32(1e-30)
+        a *= _BEFORE
+        total = (a.reshape(-1, WINDOW) @ _ONES[:WINDOW] + np.float32(1e-30)).reshape(*x.shape, 1)
         o = a @ v
-        return {"e": e, "q": q, "k": k, "v": v, "a": a, "o": o, "h": e + o @ w["mix"]}
+        o /= total
+        return {"e": e, "q": q, "k": k, "v": v, "a": a, "total": total, "o": o, "h": e + (o.reshape(-1, WIDTH) @ w["mix"]).reshape(e.shape)}
 
     def next_class(self, h: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log probability of class ``y`` after ``x`` at each place, and those of all classes times a factor."""
         z = h @ self.weights["out"]
-        z += self.weights["pair"][x]
-        own = np.take_along_axis(z, y[:, None], 1)[:, 0]
+        z += self.weights["pair"].take(x, 0)
+        own = z.ravel().take(np.arange(0, z.size, CLASSES) + y)
         np.exp(np.minimum(z, 60, out=z), out=z)
-        return own - np.log(z.sum(1)), z
+        return own - np.log(z @ _ONES), z
 
     def gradients(self, x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         """How the mean loss over the places that count changes with each weight."""
         w, f = self.weights, self.attend(x)
         flat = lambda t: t.reshape(-1, t.shape[-1])
-        h, before, after = f["h"][counts], x[counts], y[counts]
+        at = np.flatnonzero(counts)
+        at = at[np.argsort(x.ravel()[at].astype(np.uint16), kind="stable")]
+        h, before, after = flat(f["h"]).take(at, 0), x.ravel()[at], y.ravel()[at]
         _, dz = self.next_class(h, before, after)
-        dz /= dz.sum(1, keepdims=True)
-        dz[np.arange(len(after)), after] -= 1
-        dz /= np.float32(len(after))
+        dz *= (np.float32(1 / len(at)) / (dz @ _ONES))[:, None]
+        dz.ravel()[np.arange(0, dz.size, CLASSES) + after] -= np.float32(1 / len(at))
         dh = np.zeros_like(f["h"])
-        dh[counts] = dz @ w["out"].T
-        do = dh @ w["mix"].T
-        da = do @ f["v"].transpose(0, 2, 1)
-        ds = f["a"] * (da - (da * f["a"]).sum(-1, keepdims=True)) / np.float32(WIDTH**0.5)
-        dq, dk, dv = ds @ f["k"], ds.transpose(0, 2, 1) @ f["q"], f["a"].transpose(0, 2, 1) @ do
-        de = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-        e, inputs = flat(f["e"]).T, np.eye(CLASSES, dtype=np.float32)
-        return {"out": h.T @ dz, "pair": inputs[before].T @ dz, "mix": flat(f["o"]).T @ flat(dh), "query": e @ flat(dq),
-                "key": e @ flat(dk), "value": e @ flat(dv), "embed": inputs[x.ravel()].T @ flat(de), "place": de.sum(0)}
+        flat(dh)[at] = dz @ w["out"].T
+        do = (flat(dh) @ w["mix"].T).reshape(dh.shape)
+        do /= f["total"]
+        ds = do @ f["v"].transpose(0, 2, 1)
+        ds -= (flat(do * f["o"]) @ _ONES[:WIDTH]).reshape(*x.shape, 1)
+        ds *= f["a"]
+        dq, dk, dv = flat(ds @ f["k"]), flat(ds.transpose(0, 2, 1) @ f["q"]), flat(f["a"].transpose(0, 2, 1) @ do)
+        dq *= _SCALE
+        de = flat(dh) + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
+        e = flat(f["e"]).T
+        order = np.argsort(x.ravel().astype(np.uint16), kind="stable")
+        return {"embed": _sums(de.take(order, 0), x.ravel()[order]), "place": de.reshape(dh.shape).sum(0), "query": e @ dq, "key": e @ dk,
+                "value": e @ dv, "mix": flat(f["o"]).T @ flat(dh), "out": h.T @ dz, "pair": _sums(dz, before)}
 
     def windows(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, next ids, which places count, and the text of each window; every token counts once."""

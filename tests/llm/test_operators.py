@@ -133,6 +133,24 @@ def test_attention_model_learns_from_every_text(spark, monkeypatch):
     assert usual > never + 1
 
 
+def test_gradients_tell_how_the_loss_changes():
+    r = np.random.default_rng(2)
+    shapes = {k: (lm.WIDTH, lm.WIDTH) for k in ("query", "key", "value", "mix")} | {
+        "embed": (lm.CLASSES, lm.WIDTH), "place": (lm.WINDOW, lm.WIDTH), "out": (lm.WIDTH, lm.CLASSES), "pair": (lm.CLASSES, lm.CLASSES)}
+    weights = {k: (r.standard_normal(s) * 0.5).astype(np.float32) for k, s in shapes.items()}
+    x, y = r.integers(0, lm.CLASSES, (2, 8, lm.WINDOW))
+    counts = r.random(x.shape) < 0.7
+
+    def loss(changed):
+        model = lm.AttentionModel(weights | changed, None, None, 0)
+        return -model.next_class(model.attend(x)["h"][counts], x[counts], y[counts])[0].astype(float).mean()
+
+    for k, g in lm.AttentionModel(weights, None, None, 0).gradients(x, y, counts).items():
+        size = np.linalg.norm(g)
+        step = np.float32(0.01 / size) * g
+        assert (loss({k: weights[k] + step}) - loss({k: weights[k] - step})) / 0.02 == pytest.approx(size, rel=0.02)
+
+
 def _end(model, ids) -> float:
     """The log10 probability that a text ends after ``ids``."""
     x, y, counts, _ = model.windows([ids])
