@@ -1,6 +1,8 @@
-"""Encoding and decoding with byte-pair merges through an index of pair positions.
+"""Encoding and decoding with byte-pair merges, first in step, then through an index of pair positions.
 
-The distinct words of a batch lie in one array of symbols. An index maps the
+The distinct words of a batch lie in one array of symbols. Each step merges the
+pair of lowest rank in every word at once, which is all that most words need.
+For longer ones an index maps the
 rank of every mergeable pair to all places where the pair stands; the ranks
 that occur are applied in ascending order, each at all its places at once, and
 the places that a merge touches are filed under their new ranks.
@@ -30,6 +32,8 @@ _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 # The characters of the Unicode property White_Space, which no token crosses.
 _WHITE_SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 _NEVER = np.int64(1 << 40)
+# Steps in which all words merge together; longer words go on through the index.
+_STEPS = 12
 
 
 def _byte_signs() -> list[str]:
@@ -39,6 +43,14 @@ def _byte_signs() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
+def _every_second(at: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """The places that merge: in a run like "aaa", where one place ``follows`` another, every second one from the left."""
+    if not follows.any():
+        return at
+    index = np.arange(len(at))
+    return at[(index - np.maximum.accumulate(np.where(follows, 0, index))) % 2 == 0]
+
+
 @dataclass(frozen=True)
 class WordBpe:
     """A word-end BPE vocabulary: lower-cased words, white space dropped."""
@@ -70,6 +82,26 @@ class WordBpe:
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.ranks[at], _NEVER)
 
+    def _merge_in_step(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols after up to ``_STEPS`` merges in each word, and the places of pairs that still merge; -1 ends a word."""
+        rank = np.append(self.rank(symbol[:-1], symbol[1:]), _NEVER)
+        for _ in range(_STEPS):
+            ends = np.flatnonzero(symbol == -1)
+            sizes = np.diff(ends, prepend=-1)
+            lowest = np.minimum.reduceat(rank, ends - sizes + 1)
+            at = np.flatnonzero((rank == np.repeat(lowest, sizes)) & (rank < _NEVER))
+            if not len(at):
+                break
+            at = _every_second(at, np.diff(at, prepend=-2) == 1)
+            symbol[at] = self.merged[rank[at]]
+            left = np.ones(len(symbol), bool)
+            left[at + 1] = False
+            symbol, rank = symbol[left], rank[left]
+            at -= np.arange(len(at))
+            for near in (at, at[at > 0] - 1):
+                rank[near] = self.rank(symbol[near], symbol[near + 1])
+        return symbol, np.flatnonzero(rank < _NEVER)
+
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and where each word's ids begin in them."""
         coded = [w.encode() for w in words]
@@ -78,6 +110,7 @@ class WordBpe:
         data = np.frombuffer(b"\0".join(coded) + b"\0", np.uint8)
         symbol = self.inner[data]
         symbol[ends - 1], symbol[ends] = self.last[data[ends - 1]], -1
+        symbol, pairs = self._merge_in_step(symbol)
         after, before = np.arange(1, len(symbol) + 1, dtype=np.int32), np.arange(-1, len(symbol) - 1, dtype=np.int32)
         after[-1] = before[0] = len(symbol) - 1
         places: dict[int, list[np.ndarray]] = defaultdict(list)
@@ -98,18 +131,14 @@ class WordBpe:
                     heapq.heappush(active, r)
                 places[r].append(at[a:b])
 
-        file(np.arange(len(symbol) - 1))
+        file(pairs)
         while active:
             r = heapq.heappop(active)
             at = distinct(np.concatenate(places.pop(r)))
             at = at[self.rank(symbol[at], symbol[after[at]]) == r]
             if not len(at):
                 continue
-            follows = np.concatenate([[False], after[at[:-1]] == at[1:]])
-            if follows.any():  # in a run like "aaa" every second place merges, from the left
-                index = np.arange(len(at))
-                start = np.maximum.accumulate(np.where(follows, 0, index))
-                at = at[(index - start) % 2 == 0]
+            at = _every_second(at, np.concatenate([[False], after[at[:-1]] == at[1:]]))
             gone = after[at]
             symbol[at], symbol[gone] = self.merged[r], -2
             after[at] = after[gone]
@@ -142,14 +171,20 @@ def _pieces(chunk: str, special: list[str]) -> list[str]:
     return [word] if word.isalpha() else _PIECE.findall(word)
 
 
-def _encode_chunks(bpe: WordBpe, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _encode_chunks(bpe: WordBpe, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all chunks in a row and where each begins; every distinct word is merged once."""
     special = list(bpe.special)
-    parts = [_pieces(c, special) for c in chunks]
-    words = pa.array(chain.from_iterable(parts), pa.large_string()).dictionary_encode()
+    plain = pc.ascii_is_alpha(chunks)  # each of these is one word
+    parts = [_pieces(c, special) for c in chunks.filter(pc.invert(plain)).to_pylist()]
+    words = pa.concat_arrays([pc.ascii_lower(chunks.filter(plain)).cast(pa.large_string()), pa.array(chain.from_iterable(parts), pa.large_string())])
     if not len(words):
         return np.zeros(0, np.uint32), np.zeros(len(chunks) + 1, np.int64)
-    known, word = words.dictionary.to_pylist(), words.indices.to_numpy()
+    words, other = words.dictionary_encode(), ~plain.to_numpy(zero_copy_only=False)
+    count = np.ones(len(chunks), np.int64)
+    count[other] = [len(p) for p in parts]
+    first = np.cumsum(~other) - 1
+    first[other] = len(chunks) - len(parts) + np.cumsum(count[other]) - count[other]
+    known, word = words.dictionary.to_pylist(), words.indices.to_numpy()[_runs(first, count)]
     ids, starts = bpe.merge(known)
     begin, sizes = starts[:-1].copy(), np.diff(starts)
     for k, token in enumerate(special):
@@ -157,19 +192,25 @@ def _encode_chunks(bpe: WordBpe, chunks: list[str]) -> tuple[np.ndarray, np.ndar
             begin[known.index(token)], sizes[known.index(token)] = len(ids) + k, 1
     ids = np.concatenate([ids, list(bpe.special.values())]).astype(np.uint32)
     ends = np.concatenate([[0], np.cumsum(sizes[word])])
-    return ids[_runs(begin[word], sizes[word])], ends[np.concatenate([[0], np.cumsum([len(p) for p in parts])])]
+    return ids[_runs(begin[word], sizes[word])], ends[np.concatenate([[0], np.cumsum(count)])]
 
 
 def encode_texts(bpe: WordBpe, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and where those of each text begin and end."""
     split = pc.split_pattern_regex(text.fill_null(""), _WHITE_SPACE)
     chunks = split.flatten().dictionary_encode()
-    ids, starts = _encode_chunks(bpe, chunks.dictionary.to_pylist())
+    ids, starts = _encode_chunks(bpe, chunks.dictionary)
     chunk = chunks.indices.to_numpy()
     sizes = np.diff(starts)[chunk]
     return ids[_runs(starts[chunk], sizes)], np.concatenate([[0], np.cumsum(sizes)])[split.offsets.to_numpy()]
 
 
+def pack_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ids of each text as little-endian unsigned 32-bit integers."""
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4"))]).cast(pa.binary())
+
+
 # Enough texts for most words to repeat, few enough for a task's memory.
 ROWS_AT_ONCE = 2000
 
@@ -191,8 +232,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, carry: list[str], dec
         if not loaded:
             loaded.append(WordBpe.read(shared.value))
         ids, bounds = encode_texts(loaded[0], text)
-        packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(text), [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4"))])
-        made = {"ids": packed.cast(pa.binary())}
+        made = {"ids": pack_ids(ids, bounds)}
         return made | {"decoded": loaded[0].decode(ids, bounds).cast(pa.string())} if decode else made
 
     rows = docs.select(*carry, F.col("text").alias("_text"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodia.llm.bpe import WordBpe, encode_documents, encode_texts
+from custodia.llm.bpe import WordBpe, encode_documents, encode_texts, pack_ids
 from custodia.llm.texts import Words, map_columns, schema_of
 from custodia.storage import cut_lineage
 
@@ -77,11 +77,23 @@ def _classes(n: np.ndarray, traits: np.ndarray) -> np.ndarray:
     return out
 
 
+def _exp(x: np.ndarray) -> None:
+    """Replace ``x`` by its exponentials, of 60 at most."""
+    if x.max(initial=0) > 60:
+        np.minimum(x, 60, out=x)
+    np.exp(x, out=x)
+
+
 def _sums(rows: np.ndarray, group: np.ndarray) -> np.ndarray:
     """The sum of the rows of each class; they are sorted by it."""
     out = np.zeros((CLASSES, rows.shape[1]), np.float32)
     ones = np.ones(len(rows), np.float32)
-    ends = np.searchsorted(group, np.arange(CLASSES + 1)).tolist()
+    ends = np.searchsorted(group, np.arange(CLASSES + 1))
+    if rows.shape[1] <= WIDTH:  # wide rows add up faster in products
+        seen = np.flatnonzero(np.diff(ends))
+        out[seen] = np.add.reduceat(rows, ends[seen])
+        return out
+    ends = ends.tolist()
     for k, (a, b) in enumerate(zip(ends, ends[1:])):
         if a < b:
             np.matmul(ones[a:b], rows[a:b], out=out[k])
@@ -105,7 +117,7 @@ class AttentionModel:
         flat = e.reshape(-1, WIDTH)
         q, k, v = ((flat @ m).reshape(e.shape) for m in (w["query"] * _SCALE, w["key"], w["value"]))
         a = q @ k.transpose(0, 2, 1)
-        np.exp(np.minimum(a, 60, out=a), out=a)
+        _exp(a)
         a *= _BEFORE
         total = (a.reshape(-1, WINDOW) @ _ONES[:WINDOW] + np.float32(1e-30)).reshape(*x.shape, 1)
         o = a @ v
@@ -117,7 +129,7 @@ class AttentionModel:
         z = h @ self.weights["out"]
         z += self.weights["pair"].take(x, 0)
         own = z.ravel().take(np.arange(0, z.size, CLASSES) + y)
-        np.exp(np.minimum(z, 60, out=z), out=z)
+        _exp(z)
         return own - np.log(z @ _ONES), z
 
     def gradients(self, x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
@@ -143,7 +155,7 @@ class AttentionModel:
         e = flat(f["e"]).T
         order = np.argsort(x.ravel().astype(np.uint16), kind="stable")
         return {"embed": _sums(de.take(order, 0), x.ravel()[order]), "place": de.reshape(dh.shape).sum(0), "query": e @ dq, "key": e @ dk,
-                "value": e @ dv, "mix": flat(f["o"]).T @ flat(dh), "out": h.T @ dz, "pair": _sums(dz, before)}
+                "value": e @ dv, "mix": flat(f["o"]).T @ flat(dh), "out": (dz.T @ h).T, "pair": _sums(dz, before)}
 
     def windows(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, next ids, which places count, and the text of each window; every token counts once."""
@@ -163,9 +175,10 @@ class AttentionModel:
         total = np.zeros(len(docs))
         for a in range(0, len(x), _BATCH_WINDOWS):
             part = slice(a, a + _BATCH_WINDOWS)
-            once, before, after = counts[part], self.group[x[part]], y[part][counts[part]]
-            logp, _ = self.next_class(self.attend(before)["h"][once], before[once], self.group[after])
-            total += np.bincount(np.repeat(text[part], once.sum(1)), logp + self.share[after], len(docs))
+            once, before = np.flatnonzero(counts[part]), self.group[x[part]]
+            after = y[part].ravel()[once]
+            logp, _ = self.next_class(self.attend(before)["h"].reshape(-1, WIDTH).take(once, 0), before.ravel()[once], self.group[after])
+            total += np.bincount(text[part][once // WINDOW], logp + self.share[after], len(docs))
         return total / np.log(10)
 
 
@@ -184,7 +197,7 @@ def _count(texts: DataFrame, end: int, size: int, keys: Callable[[np.ndarray, np
         for docs in _token_ids(batches):
             stream = np.concatenate([[end], *(np.append(d, end) for d in docs)])
             for own in keys(stream[:-1], stream[1:]):
-                np.add.at(n, own, 1)
+                np.add.at(n, own, np.int32(1))  # of the same type, which is many times faster
         at = np.flatnonzero(n).astype(np.int32)
         yield pa.RecordBatch.from_pydict({"at": at, "n": n[at].astype(np.int64)})
 
@@ -194,21 +207,52 @@ def _count(texts: DataFrame, end: int, size: int, keys: Callable[[np.ndarray, np
     return out
 
 
-def _fit(model: AttentionModel, docs: list[np.ndarray], repeats: int, rate: float, state: dict) -> int:
+def _named(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The weights that lie in a row in ``flat``, by name and in the shapes of ``like``."""
+    ends = np.cumsum([w.size for w in like.values()])
+    return {k: part.reshape(w.shape) for (k, w), part in zip(like.items(), np.split(flat, ends[:-1]))}
+
+
+def _in_a_row(weights: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([w.ravel() for w in weights.values()], dtype=np.float32)
+
+
+@dataclass
+class _Descent:
+    """Weights in a row on their way down the gradients, with running means of these and of their squares."""
+
+    weights: np.ndarray
+    rate: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray
+    step: int = 0
+
+    def move(self, g: np.ndarray) -> None:
+        self.step += 1
+        self.mean += np.float32(0.1) * (g - self.mean)
+        g *= g
+        g -= self.square
+        g *= np.float32(0.01)
+        self.square += g
+        np.sqrt(self.square, out=g)
+        g *= np.float32((1 - 0.99**self.step) ** -0.5)
+        g += np.float32(1e-8)
+        np.divide(self.mean, g, out=g)
+        g *= self.rate
+        g *= np.float32(1 / (1 - 0.9**self.step))
+        self.weights -= g
+
+
+def _fit(model: AttentionModel, docs: list[np.ndarray], repeats: int, descent: _Descent, random: np.random.Generator) -> int:
     """Move the weights along the gradients of all windows of ``docs``, and return how many there are."""
     x, y, counts, _ = model.windows(docs)
     x, y = model.group[x], model.group[y]
     for _ in range(repeats):
-        order = state["random"].permutation(len(x))
+        order = random.permutation(len(x))
         for a in range(0, len(x), STEP_WINDOWS):
             rows = order[a:a + STEP_WINDOWS]
-            state["step"] += 1
-            for k, g in model.gradients(x[rows], y[rows], counts[rows]).items():
-                mean, square = state["mean"][k], state["square"][k]
-                mean += np.float32(0.1) * (g - mean)
-                square += np.float32(0.01) * (g * g - square)
-                move = mean / np.float32(1 - 0.9**state["step"]) / (np.sqrt(square / np.float32(1 - 0.99**state["step"])) + np.float32(1e-8))
-                model.weights[k] -= np.float32(rate * (0.1 if k == "pair" else 1)) * move
+            gradients = model.gradients(x[rows], y[rows], counts[rows])
+            descent.move(_in_a_row({k: gradients[k] for k in model.weights}))
     return len(x)
 
 
@@ -217,25 +261,24 @@ def _train_round(texts: DataFrame, model: AttentionModel, number: int, repeats:
     shared = texts.sparkSession.sparkContext.broadcast(vars(model))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = AttentionModel(**shared.value | {"weights": {k: w.copy() for k, w in shared.value["weights"].items()}})
-        state = {"random": np.random.Generator(np.random.PCG64(number)), "step": 0} | {
-            name: {k: np.zeros_like(w) for k, w in own.weights.items()} for name in ("mean", "square")}
+        start = shared.value["weights"]
+        reached = _in_a_row(start)
+        own = AttentionModel(**shared.value | {"weights": _named(reached, start)})
+        rates = _in_a_row({k: np.full(w.shape, rate * (0.1 if k == "pair" else 1)) for k, w in start.items()})
+        descent, random = _Descent(reached, rates, np.zeros_like(reached), np.zeros_like(reached)), np.random.Generator(np.random.PCG64(number))
         seen = 0
         for docs in _token_ids(batches):
             docs = docs[number::ROUNDS]
             part = np.cumsum([len(d) for d in docs]) // _BATCH_TOKENS
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(docs)]
-            seen += sum(_fit(own, docs[a:b], repeats, rate, state) for a, b in zip(cuts, cuts[1:]) if a < b)
+            seen += sum(_fit(own, docs[a:b], repeats, descent, random) for a, b in zip(cuts, cuts[1:]) if a < b)
         if seen:
-            reached = np.concatenate([w.ravel() for w in own.weights.values()]).astype(float)
-            yield pa.RecordBatch.from_pydict({"at": np.arange(len(reached), dtype=np.int32), "value": reached * seen, "n": np.full(len(reached), seen)})
+            yield pa.RecordBatch.from_pydict({"at": np.arange(len(reached), dtype=np.int32), "value": reached.astype(float) * seen, "n": np.full(len(reached), seen)})
 
     found = texts.mapInArrow(train, "at int, value double, n long").groupBy("at").agg((F.sum("value") / F.sum("n")).alias("value")).toArrow().sort_by("at")
     values = found["value"].to_numpy().astype(np.float32)
     if len(values):
-        ends = np.cumsum([w.size for w in model.weights.values()])
-        for w, part in zip(model.weights.values(), np.split(values, ends[:-1])):
-            w[:] = part.reshape(w.shape)
+        model.weights = _named(values, model.weights)
 
 
 def train_model(texts: DataFrame, size: int, end: int, rate: float = 4e-3) -> AttentionModel:
@@ -273,9 +316,12 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def score_documents(docs: DataFrame, training: DataFrame, tokenizer_file: str, carry: list[Column]) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame | Column, tokenizer_file: str, carry: list[Column]) -> DataFrame:
     """``carry`` columns of every row with the scores of its whole text.
 
+    ``training`` holds the texts to learn from, or is the condition that tells
+    them among ``docs``; then each text is encoded only once.
+
     ``n_tokens`` counts its words and its end, ``n_known`` those that ``training``
     has, ``train_tokens`` all of ``training``. ``base_score`` is the log10
     probability by word counts (0.5 added to each, one word kept for the
@@ -283,45 +329,48 @@ def score_documents(docs: DataFrame, training: DataFrame, tokenizer_file: str, c
     ``training``. A null text is empty: only its end counts.
     """
     spark = docs.sparkSession
-    counts = cut_lineage(count_words(training), "word-counts")
+    among = isinstance(training, Column)
+    counts = cut_lineage(count_words(docs.where(training) if among else training), "word-counts")
     words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = f.read()
     known = WordBpe.read(vocabulary)
-    texts = cut_lineage(encode_documents(training, tokenizer_file, [], decode=False), "lm")
-    model = train_model(texts, len(known.tokens), known.special["<|endoftext|>"])
-    shared = spark.sparkContext.broadcast((vocabulary, vars(model), frequent["word"].to_numpy(), frequent["n"].to_numpy()))
     share = tokens + 0.5 * (words + 1)
+    shared = spark.sparkContext.broadcast((vocabulary, frequent["word"].to_numpy(), np.log10((frequent["n"].to_numpy() + 0.5) / share)))
     loaded: list[WordBpe] = []
 
-    def score(text: pa.Array) -> dict[str, pa.Array | np.ndarray]:
-        vocabulary, parts, word, n = shared.value
-        model = AttentionModel(**parts)
+    def read(text: pa.Array) -> dict[str, pa.Array | np.ndarray]:
+        vocabulary, word, logp = shared.value
         if not loaded:
             loaded.append(WordBpe.read(vocabulary))
-        ids, bounds = encode_texts(loaded[0], text)
-        subwords = np.split(ids, bounds[1:-1]) if len(text) else []
-        out: dict[str, list] = {k: [] for k in ("n_tokens", "known", "part", "rest")}
-        for own in Words(text):
-            own = np.append(own, _END_WORD).view(np.int64)
-            at = np.minimum(np.searchsorted(word, own), max(0, len(word) - 1))
-            found = word[at] == own if len(word) else np.zeros(len(own), bool)
-            out["n_tokens"].append(len(own))
-            out["known"].append(int(found.sum()))
-            out["part"].append(float(np.log10((n[at[found]] + 0.5) / share).sum()))
-            out["rest"].append(own[~found])
-        key = int.from_bytes(os.urandom(7), "little")
-        scores = [model.score(subwords[a:a + 200]) for a in range(0, len(subwords), 200)]
-        return {"row": np.arange(len(text)) + key, "n_tokens": pa.array(out["n_tokens"], pa.int64()), "known": pa.array(out["known"], pa.int64()),
-                "part": pa.array(out["part"], pa.float64()), "rest": pa.array(out["rest"], pa.list_(pa.int64())),
-                "score": np.concatenate(scores) if scores else np.zeros(0)}
-
-    rows = docs.select(*carry, F.col("text").alias("_text"))
-    rows = cut_lineage(rows.mapInArrow(map_columns(["_text"], score, _BATCH_TEXTS), schema_of(rows, "row long, n_tokens long, known long, part double, rest array<long>, score double")), "lm")
+        found = Words(text)
+        own = np.insert(found.hashes, found.bounds[1:], _END_WORD).view(np.int64)
+        sizes = np.diff(found.bounds) + 1
+        of = np.repeat(np.arange(len(text)), sizes)
+        at = np.minimum(np.searchsorted(word, own), max(0, len(word) - 1))
+        usual = word[at] == own if len(word) else np.zeros(len(own), bool)
+        n_known = np.bincount(of[usual], minlength=len(text))
+        rest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes - n_known)]), pa.int32()), pa.array(own[~usual]))
+        return {"row": np.arange(len(text)) + int.from_bytes(os.urandom(7), "little"), "n_tokens": sizes, "known": n_known,
+                "part": np.bincount(of[usual], logp[at[usual]], len(text)).astype(float), "rest": rest, "ids": pack_ids(*encode_texts(loaded[0], text))}
+
+    rows = docs.select(*carry, (training if among else F.lit(False)).alias("_learn"), F.col("text").alias("_text"))
+    rows = cut_lineage(rows.mapInArrow(map_columns(["_text"], read, _BATCH_TEXTS), schema_of(
+        rows, "row long, n_tokens long, known long, part double, rest array<long>, ids binary")), "lm")
+    texts = rows.where("_learn").select("ids") if among else cut_lineage(encode_documents(training, tokenizer_file, [], decode=False), "lm")
+    model = spark.sparkContext.broadcast(vars(train_model(texts, len(known.tokens), known.special["<|endoftext|>"])))
+
+    def score(ids: pa.Array) -> dict[str, np.ndarray]:
+        own = AttentionModel(**model.value)
+        parts = (ids.slice(a, 200).to_pylist() for a in range(0, len(ids), 200))
+        return {"score": np.concatenate([np.zeros(0), *(own.score([np.frombuffer(x, "<u4") for x in part]) for part in parts)])}
+
+    scored = rows.drop("_learn", "rest")
+    scored = cut_lineage(scored.mapInArrow(map_columns(["ids"], score), schema_of(scored, "score double")), "lm")
     rest = (rows.select("row", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("row")
             .agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / share)).alias("more"), F.count("n").alias("also")))
     kept = [f"`{f.name}`" for f in docs.select(*carry).schema.fields]
-    return rows.join(rest, "row", "left").select(
+    return scored.join(rest, "row", "left").select(
         *kept, "n_tokens", (F.col("known") + F.coalesce("also", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("part") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")

@@ -78,7 +78,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Log10 probabilities of every document, learned from four fifths of them."""
     docs = read_table(spark, folder, "documents")
-    return lm.score_documents(docs, docs.where(~_held_out(5, 1)), tokenizer_file or _tokenizer_file(), [F.col("doc_id"), _held_out(5, 1)])
+    return lm.score_documents(docs, ~_held_out(5, 1), tokenizer_file or _tokenizer_file(), [F.col("doc_id"), _held_out(5, 1)])
 
 
 def conversation_texts(turns: DataFrame) -> DataFrame:

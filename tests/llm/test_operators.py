@@ -268,3 +268,24 @@ def test_a_filter_holds_more_languages_than_a_mask_word_has_bits(spark):
     assert len(model.languages) == 70
     got = {r.doc_id: r.lang_pred for r in language.predict_language(docs, model, [F.col("doc_id")]).collect()}
     assert got == {r[0]: r[2] for r in rows}
+
+
+def test_texts_to_learn_from_are_told_by_a_table_or_a_condition(spark, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(lm, "STEPS", 5)
+    docs = table(spark, [(0, "a b b"), (1, "B c"), (2, None), (3, "a zz, c " * 50), (None, "b")])
+    by_table, by_condition = ({r.doc_id: r for r in lm.score_documents(docs, training, tokenizer_file, [F.col("doc_id")]).collect()}
+                              for training in (docs.where("doc_id < 3"), F.col("doc_id") < 3))
+    for i, one in by_table.items():
+        assert by_condition[i][:4] == one[:4]
+        assert by_condition[i][4:] == pytest.approx(one[4:], rel=1e-2)
+    assert len(by_condition) == 5
+
+
+def test_long_words_merge_like_short_ones(spark, tokenizer_file):
+    from tokenizers import Tokenizer
+
+    r = random.Random(5)
+    rows = ["".join(r.choices("aehinorst", k=n)) for n in (1, 2, 9, 60, 700, 3000)] + ["a" * n for n in range(1, 40)]
+    known = Tokenizer.from_file(tokenizer_file)
+    for x in bpe.encode_documents(table(spark, list(enumerate(rows))), tokenizer_file, ["doc_id"]).collect():
+        assert np.frombuffer(x.ids, "<u4").tolist() == known.encode(rows[x.doc_id], add_special_tokens=False).ids
